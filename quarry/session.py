@@ -43,11 +43,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return a plan that reads it.
-
-    Used where a result feeds several later steps (a model fit and its scoring)
-    and must not be recomputed differently, or where lineage grows long.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and return a plan reading it.
+
+    Used where a result feeds several later steps (a count, a model fit and
+    a scoring pass) and must neither be recomputed nor come out differently,
+    and where lineage would otherwise grow long.  Unlike an eager
+    ``Dataset.checkpoint`` of an unpersisted plan, this computes ``df`` once,
+    and the re-read table gives adaptive execution real file sizes.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
