@@ -31,6 +31,29 @@ def json_string_content(value: Column) -> Column:
     )
 
 
+def point_line(value: Column) -> Column:
+    """The CSV line of a message, less one trailing newline; null unless it has the point shape."""
+    line = F.regexp_replace(json_string_content(value), r"\n\z", "")
+    return F.when(line.rlike(_POINT_LINE), line)
+
+
+def parse_point_line(line: Column) -> Column:
+    """``struct<dr_number bigint, lat double, lon double>`` from a checked point line.
+
+    Empty coordinate fields give null; a report number outside the bigint
+    range makes the whole point null (the message is rejected).
+    """
+    fields = F.split(line, ",", -1)
+    dr = F.get(fields, 0).try_cast("bigint")
+    lat, lon = F.get(fields, 1), F.get(fields, 2)
+    point = F.struct(
+        dr.alias("dr_number"),
+        F.when(lat != "", lat.try_cast("double")).alias("lat"),
+        F.when(lon != "", lon.try_cast("double")).alias("lon"),
+    )
+    return F.when(dr.isNotNull(), point)
+
+
 def decode_point(value: Column) -> Column:
     """Decode a message value into ``struct<dr_number bigint, lat double, lon double>``.
 
@@ -38,18 +61,10 @@ def decode_point(value: Column) -> Column:
     comma-separated fields: an integer and two decimal numbers that may be
     empty (empty gives null).  Anything else (the header line, JSON objects,
     non-numeric fields) decodes to null, which marks the message as rejected.
+    For large inputs prefer :func:`point_line` then :func:`parse_point_line`
+    in two projections, so the line is computed once per row.
     """
-    line = F.regexp_replace(json_string_content(value), r"\n\z", "")
-    ok = line.rlike(_POINT_LINE)
-    dr = F.regexp_extract(line, _POINT_LINE, 1).try_cast("bigint")
-    lat = F.regexp_extract(line, _POINT_LINE, 2)
-    lon = F.regexp_extract(line, _POINT_LINE, 5)
-    point = F.struct(
-        dr.alias("dr_number"),
-        F.when(lat != "", lat.try_cast("double")).alias("lat"),
-        F.when(lon != "", lon.try_cast("double")).alias("lon"),
-    )
-    return F.when(ok & dr.isNotNull(), point)
+    return parse_point_line(point_line(value))
 
 
 def encode_point_line(dr_number: Column, lat: Column, lon: Column) -> Column:

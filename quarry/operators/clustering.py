@@ -31,6 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from quarry.session import ship_by_value
+
 log = logging.getLogger(__name__)
 
 # Lloyd iterations allowed before giving up on an exact fixed point.
@@ -203,6 +205,7 @@ def cluster_groups(
     derived from ``seed`` and its key, so results are repeatable whatever
     order the shuffle delivers the rows in.
     """
+    ship_by_value(__name__)
     group_cols, cols = list(group_cols), list(cols)
     names = df.columns
     order = list(order_cols) if order_cols is not None else names

@@ -56,3 +56,22 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the functions of ``module_name`` to Python workers by value.
+
+    Functions passed to ``applyInPandas`` and friends are normally pickled
+    by reference, which needs this package installed on every executor.
+    Pickling the module's functions by value lets a job run wherever the
+    session's driver can import the package.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules[module_name]
+    try:
+        cloudpickle.register_pickle_by_value(module)
+    except ValueError:
+        pass  # already registered

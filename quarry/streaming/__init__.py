@@ -1,0 +1,32 @@
+"""Topics, decoding, count batches and the batch store."""
+
+from quarry.streaming.batches import (
+    BatchStore,
+    accepted,
+    count_batches,
+    decode,
+    read_batches,
+    read_quarantine,
+    read_records,
+    rejected,
+    run_batching,
+    run_ingest,
+)
+from quarry.streaming.topic import publish, single_file_glob, subscribe, to_messages
+
+__all__ = [
+    "BatchStore",
+    "accepted",
+    "count_batches",
+    "decode",
+    "publish",
+    "read_batches",
+    "read_quarantine",
+    "read_records",
+    "rejected",
+    "run_batching",
+    "run_ingest",
+    "single_file_glob",
+    "subscribe",
+    "to_messages",
+]
