@@ -167,7 +167,13 @@ def complete(
     n_rule_items = rule_items.count()
     if n_rule_items <= broadcast_limit:
         rule_items = F.broadcast(rule_items)
-    pairs = sets.select(F.col(id_col), F.explode(items).alias("_item"))
+        # Partition the baskets by id once: the broadcast join keeps that
+        # partitioning, so counting matches per (basket, rule), gathering
+        # them per basket and joining back to the baskets shuffle nothing more.
+        sets = sets.repartition(id_col)
+    # explode_outer: an empty basket yields a null item that matches no rule,
+    # and no size filter is pushed below the shared partitioning.
+    pairs = sets.select(F.col(id_col), F.explode_outer(items).alias("_item"))
     matches = (
         pairs.join(rule_items, "_item")
         .groupBy(id_col, "antecedent", "_y", "_need")
