@@ -123,7 +123,20 @@ def recommender_holdout_eval(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _service(spark: SparkSession, root: str) -> Recommender:
-    return _memo(spark, root, "service", lambda: fit_recommender(ratings(spark, root), "user_id", "movie_id", "rating", seed=SEED))
+    """The service model: fitted once on all ratings, saved, and served from the saved copy."""
+    def build():
+        fitted = fit_recommender(ratings(spark, root), "user_id", "movie_id", "rating", seed=SEED)
+        return fitted.save(work_dir(spark, "recommender_model"))
+
+    return _memo(spark, root, "service", build)
+
+
+def _catalogue_service(spark: SparkSession, root: str) -> Recommender:
+    """The service model restricted to movies in the catalogue."""
+    return _memo(
+        spark, root, "catalogue_service",
+        lambda: _service(spark, root).restricted_to(movies(spark, root), work_dir(spark, "recommender_catalogue_model")),
+    )
 
 
 def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
@@ -166,7 +179,7 @@ def recommend_for_users(spark: SparkSession, root: str) -> DataFrame:
 def recommend_unseen_for_users(spark: SparkSession, root: str) -> DataFrame:
     """For each request, the top catalogue movies its user has never rated, ranks without gaps."""
     reqs = requests(spark, root)
-    model = _service(spark, root)
+    model = _catalogue_service(spark, root)
     catalogue = movies(spark, root)
     wants = reqs.select("user_id", F.col("list_size").alias("n"))
     lists = model.unseen_items_for(wants, ratings(spark, root).select("user_id", "movie_id"), catalogue.select("movie_id"))
