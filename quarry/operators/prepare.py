@@ -32,6 +32,29 @@ def complete_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFra
     return df.na.drop(how="any", subset=list(subset) if subset is not None else None)
 
 
+def split_into(df: DataFrame, column: str, sep: str, names: Sequence[str]) -> DataFrame:
+    """Split ``column`` on the regular expression ``sep`` into new columns ``names``, by position.
+
+    A missing element gives null rather than an error.
+    """
+    parts = F.split(F.col(f"`{column}`"), sep, -1)
+    return df.withColumns({name: F.get(parts, i) for i, name in enumerate(names)})
+
+
+def remove_text(df: DataFrame, column: str, text: str) -> DataFrame:
+    """Delete every occurrence of the literal ``text`` from ``column``."""
+    return df.withColumn(column, F.replace(F.col(f"`{column}`"), F.lit(text), F.lit("")))
+
+
+def flatten_ranked(df: DataFrame, column: str, keep: Sequence[str] = (), rank: str = "rank") -> DataFrame:
+    """One row per element of an array of structs, its fields lifted into columns.
+
+    ``rank`` is the element's 1-based position, so a ranked list stays ranked.
+    """
+    exploded = df.select(*[F.col(c) for c in keep], F.posexplode(F.col(column)).alias("_pos", "_element"))
+    return exploded.select(*keep, (F.col("_pos") + 1).cast("int").alias(rank), "_element.*")
+
+
 def to_double(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Replace columns by their double value; text that is not a number becomes null."""
     return df.withColumns({c: F.col(c).try_cast("double") for c in cols})

@@ -13,10 +13,18 @@ from pyspark.sql import functions as F
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as comma-delimited text with a header line and no index column.
 
-    ``single_file`` coalesces to one partition; only sensible for small results.
+    Text is written exactly: Spark's CSV writer would otherwise trim leading
+    and trailing spaces of values and names.  ``single_file`` coalesces to
+    one partition; only sensible for small results.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode(mode).option("header", True).csv(path)
+    (
+        out.write.mode(mode)
+        .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def as_json(df: DataFrame, name: str = "json") -> DataFrame:
