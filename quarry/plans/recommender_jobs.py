@@ -86,7 +86,7 @@ def _holdout(spark: SparkSession, root: str):
         tagged = cut_lineage(split_ratings(spark, root), "rating_split")
         train = tagged.where(F.col("split") == "train")
         model = fit_recommender(train, "user_id", "movie_id", "rating", seed=SEED)
-        return tagged, model
+        return tagged, model.save(work_dir(spark, "holdout_model"))
 
     return _memo(spark, root, "holdout", build)
 

@@ -75,18 +75,28 @@ def publish(messages: DataFrame, fmt: str, options: Mapping[str, str], topic: st
     rows.write.format(fmt).options(**opts).mode("errorifexists").save(path)
 
 
+# Default rate limits: a micro-batch reads at most this many messages (Kafka,
+# split across partitions) or files (file topics), which bounds what any
+# per-partition step holds at once.
+MAX_OFFSETS_PER_TRIGGER = "2000000"
+MAX_FILES_PER_TRIGGER = "64"
+
+
 def subscribe(spark: SparkSession, fmt: str, options: Mapping[str, str]) -> DataFrame:
     """A streaming DataFrame of a topic's messages, from the earliest offset of every partition.
 
     For ``fmt="kafka"`` pass ``kafka.bootstrap.servers`` and ``subscribe``
     (``startingOffsets`` defaults to earliest).  For a file topic pass
-    ``path`` (a folder, or a single file's glob) and optionally
-    ``maxFilesPerTrigger``.
+    ``path`` (a folder, or a single file's glob).  Each micro-batch is
+    rate-limited by default (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``);
+    pass either option to change it.
     """
     opts = dict(options)
     reader = spark.readStream.format(fmt)
     if fmt == "kafka":
         opts.setdefault("startingOffsets", "earliest")
+        opts.setdefault("maxOffsetsPerTrigger", MAX_OFFSETS_PER_TRIGGER)
         return reader.options(**opts).load()
+    opts.setdefault("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
     path = opts.pop("path")
     return reader.schema(TOPIC_MESSAGES).options(**opts).load(path)

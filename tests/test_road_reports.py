@@ -6,7 +6,6 @@ import datetime
 
 import pytest
 from conftest import assert_same_rows, duck_for
-from pyspark.sql import functions as F
 
 from quarry.functions.dates import month_day_year
 from quarry.operators.reports import count_by
@@ -84,4 +83,3 @@ def test_complete_rows_drop_nan(spark):
     from quarry.operators.prepare import complete_rows
 
     assert [r.id for r in complete_rows(df).collect()] == [2]
-    assert F is not None
