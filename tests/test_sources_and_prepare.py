@@ -44,6 +44,7 @@ def test_csv_round_trip_with_awkward_text(spark):
 
 def test_tab_separated_and_headerless(spark):
     folder = _fresh()
+    # Both files are made up for the test.
     with open(os.path.join(folder, "movies.dat"), "w") as f:
         f.write("id\ttitle\n1\tToy Story (1995)\n2\tJumanji, the game\n")
     with open(os.path.join(folder, "batch.txt"), "w") as f:
