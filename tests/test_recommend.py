@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 import pytest
 from conftest import assert_same_rows, duck_for
 
@@ -114,3 +115,28 @@ def test_json_reply_matches_rows(spark, sf001):
         assert [p["movie_id"] for p in payload] == list(mine.movie_id)
         assert [p["title"] for p in payload] == list(mine.title)
         assert all(set(p) == {"movie_id", "title", "rank"} for p in payload)
+
+
+def test_wide_ids_are_reindexed_and_mapped_back(spark):
+    from quarry.operators.recommend import fit_recommender
+
+    rng = np.random.default_rng(5)
+    rows = [(int(u), int(i), float(rng.integers(1, 11)) / 2) for u in range(40) for i in range(30) if rng.random() < 0.5]
+    small = spark.createDataFrame(rows, "user_id long, movie_id long, rating double")
+    shift_u, shift_i = 10**12, 5 * 10**11
+    wide = small.select((F.col("user_id") + shift_u).alias("user_id"), (F.col("movie_id") + shift_i).alias("movie_id"), "rating")
+    narrow_model = fit_recommender(small, "user_id", "movie_id", "rating")
+    wide_model = fit_recommender(wide, "user_id", "movie_id", "rating")
+    assert narrow_model.user_index is None and wide_model.user_index is not None and wide_model.item_index is not None
+    a = {(r.user_id, r.movie_id): r.prediction for r in narrow_model.score(small).collect()}
+    b = {(r.user_id - shift_u, r.movie_id - shift_i): r.prediction for r in wide_model.score(wide).collect()}
+    assert a.keys() == b.keys()
+    assert all(abs(a[k] - b[k]) < 1e-4 for k in a)
+    tops = wide_model.items_for_all(5).collect()
+    assert all(r.user_id >= shift_u and r.movie_id >= shift_i for r in tops)
+    ref = {(r.user_id, r.rank): r.score for r in narrow_model.items_for_all(5).collect()}
+    assert all(abs(ref[(r.user_id - shift_u, r.rank)] - r.score) < 1e-4 for r in tops)
+    users = wide_model.users_for(wide.select("movie_id").distinct(), 3).collect()
+    assert users and all(r.user_id >= shift_u for r in users)
+    unknown = spark.createDataFrame([(1, 2)], "user_id long, movie_id long")
+    assert wide_model.score(unknown).count() == 0
