@@ -1,0 +1,18 @@
+"""The named jobs, each a function ``(spark, root) -> DataFrame`` over the tables under ``root``."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job by name, for the command-line runner."""
+    from quarry.plans import basket_jobs, clustering_jobs, inputs, recommender_jobs, road_reports, stream_jobs
+
+    found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
+    for module in (inputs, road_reports, basket_jobs, clustering_jobs, recommender_jobs, stream_jobs):
+        for name in getattr(module, "JOBS", ()):
+            found[name] = getattr(module, name)
+    return found

@@ -21,6 +21,22 @@ from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
+# Jobs this module offers, by name.
+JOBS = [
+    "build_baskets",
+    "collect_invoice_items",
+    "frequent_itemsets",
+    "association_rules",
+    "complete_baskets",
+    "complete_new_baskets",
+    "complete_new_baskets_low",
+    "threshold_sweep",
+    "describe_probe_items",
+    "rule_item_descriptions",
+    "basket_rule_mining",
+]
+
+
 # Support and confidence pairs of the mining runs, in the order they are reported.
 THRESHOLDS = [(0.5, 0.6), (0.05, 0.06), (0.02, 0.03), (0.01, 0.02)]
 SUPPORT, CONFIDENCE = 0.02, 0.03

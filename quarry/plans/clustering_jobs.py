@@ -26,6 +26,22 @@ from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_csv, write_parquet
 from quarry.sources.tables import read_delimited, read_table
 
+# Jobs this module offers, by name.
+JOBS = [
+    "organization_totals",
+    "incident_location_clusters",
+    "incident_cluster_centers",
+    "incident_cluster_silhouette",
+    "organization_workload_tiers",
+    "organization_tier_centers",
+    "organization_tier_silhouette",
+    "crime_points_export",
+    "crime_point_clusters",
+    "crime_cluster_centers",
+    "crime_cluster_silhouette",
+]
+
+
 SEED = 1
 INCIDENT_K = 4
 TIER_K = 7

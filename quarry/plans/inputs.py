@@ -9,6 +9,12 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
+# Jobs this module offers, by name.
+JOBS = [
+    "input_row_counts",
+]
+
+
 SOURCE_TABLES = ["road_events", "invoice_lines", "ratings", "movies", "crime_reports"]
 
 

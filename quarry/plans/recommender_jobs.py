@@ -26,6 +26,26 @@ from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
+# Jobs this module offers, by name.
+JOBS = [
+    "conform_movies",
+    "ratings_with_titles",
+    "split_ratings",
+    "recommender_holdout_eval",
+    "score_holdout",
+    "recommend_all_users",
+    "recommend_all_items",
+    "recommend_for_users",
+    "recommend_unseen_for_users",
+    "recommend_for_items",
+    "predict_ratings",
+    "user_history",
+    "item_history",
+    "recommendations_json",
+    "recommender_service",
+]
+
+
 SEED = 1
 TEST_FRACTION = 0.2
 TOP_K = 10

@@ -23,6 +23,24 @@ from quarry.session import work_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
+# Jobs this module offers, by name.
+JOBS = [
+    "incidents_by_location",
+    "incidents_by_organization",
+    "incidents_per_day",
+    "incidents_by_route",
+    "incidents_by_area",
+    "top_incident_locations",
+    "top_organizations",
+    "top_incident_routes",
+    "top_incident_areas",
+    "recent_incident_days",
+    "event_type_values",
+    "complete_road_events",
+    "road_event_reports",
+]
+
+
 LOCATION_KEYS = ["event_type", "event_description", "latitude", "longitude"]
 ROUTE_KEYS = ["event_type", "facility_name", "direction"]
 AREA_KEYS = ["city", "county", "state"]

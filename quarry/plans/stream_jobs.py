@@ -25,6 +25,21 @@ from quarry.sources.tables import read_table, table_path
 from quarry.streaming import batches as S
 from quarry.streaming.topic import publish, single_file_glob, to_messages
 
+# Jobs this module offers, by name.
+JOBS = [
+    "stream_publish",
+    "stream_ingest",
+    "stream_count_batches",
+    "stream_bounded",
+    "stream_batch_sink",
+    "scan_batches",
+    "stream_to_clusters",
+    "cluster_per_batch",
+    "batch_cluster_centers",
+    "cluster_lookup",
+]
+
+
 BATCH_SIZE = 1000
 KEPT_BATCHES = 3
 SCANNED_BATCHES = [1, 2, 3, 4]
