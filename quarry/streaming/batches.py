@@ -69,14 +69,20 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 def _numberer(size: int, max_batches: int | None):
     def number(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterable[pd.DataFrame]:
-        seen = int(state.get[0]) if state.exists else 0
-        pdf = pd.concat(list(frames), ignore_index=True)
-        if pdf.empty:
+        seen, last = (int(state.get[0]), int(state.get[1])) if state.exists else (0, -1)
+        parts = [f for f in frames if not f.empty]
+        if not parts:
             return
+        pdf = pd.concat(parts, ignore_index=True)
         pdf = pdf.sort_values("offset", kind="mergesort").reset_index(drop=True)
+        if int(pdf["offset"].iloc[0]) <= last:
+            raise ValueError(
+                f"topic partition {key[0]} delivered offset {int(pdf['offset'].iloc[0])} after offset {last}; "
+                "count batches need each partition in offset order"
+            )
         n = seen + np.arange(len(pdf), dtype=np.int64)
         pdf["batch_no"] = (n // size + 1).astype(np.int32)
-        state.update((seen + len(pdf),))
+        state.update((seen + len(pdf), int(pdf["offset"].iloc[-1])))
         if max_batches is not None:
             pdf = pdf[pdf["batch_no"] <= max_batches]
         if not pdf.empty:
@@ -95,7 +101,7 @@ def count_batches(records: DataFrame, size: int = BATCH_SIZE, max_batches: int |
     numbered = records.groupBy("partition").applyInPandasWithState(
         _numberer(size, max_batches),
         outputStructType=BATCH_SCHEMA,
-        stateStructType="seen long",
+        stateStructType="seen long, last_offset long",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

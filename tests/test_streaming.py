@@ -155,3 +155,16 @@ def test_cluster_lookup_matches_a_join(spark, sf001):
     expected = lookups.merge(labels, on=["batch_no", "dr_number"])
     assert got.count() == len(expected)
     assert set(r.lookup_id for r in got.collect()) == set(expected.lookup_id)
+
+
+def test_out_of_order_partition_fails_loudly(spark, sf001):
+    src = os.path.join(sf001, "crime_messages.parquet")
+    staging = tempfile.mkdtemp(prefix="quarry-staging-")
+    files = _write_topic_files(src, staging, 2)
+    # Give the later offsets the earlier modification time, so they are read first.
+    now = time.time()
+    os.utime(files[1], (now - 100, now - 100))
+    os.utime(files[0], (now, now))
+    store = S.BatchStore(tempfile.mkdtemp(prefix="quarry-disorder-"))
+    with pytest.raises(Exception, match="offset order"):
+        S.run_batching(spark, "parquet", {"path": staging, "maxFilesPerTrigger": "1"}, store, size=1000)
