@@ -156,34 +156,33 @@ def complete(
     within ``broadcast_limit``; otherwise both sides are shuffled on the
     item and adaptive execution splits a hot item's partition.
     """
-    sets = basket_df.select(F.col(id_col), sorted_set(items).alias(items))
-    rule_items = (
-        rules.select(
-            F.col("antecedent"),
-            F.col("consequent")[0].alias("_y"),
-        )
-        .select("antecedent", "_y", F.size("antecedent").alias("_need"), F.explode("antecedent").alias("_item"))
-    )
+    # Baskets are keyed by struct(id): never null itself (so the optimizer
+    # infers no not-null filter that would make the two uses of the basket
+    # table differ), and a null id still matches only itself.
+    sets = basket_df.select(F.struct(F.col(id_col)).alias("_key"), sorted_set(items).alias(items))
+    rule_items = rules.select(
+        F.col("antecedent"), F.col("consequent")[0].alias("_y")
+    ).select("antecedent", "_y", F.size("antecedent").alias("_need"), F.explode("antecedent").alias("_item"))
     n_rule_items = rule_items.count()
     if n_rule_items <= broadcast_limit:
         rule_items = F.broadcast(rule_items)
-        # Partition the baskets by id once: the broadcast join keeps that
+        # Partition the baskets by key once: the broadcast join keeps that
         # partitioning, so counting matches per (basket, rule), gathering
         # them per basket and joining back to the baskets shuffle nothing more.
-        sets = sets.repartition(id_col)
+        sets = sets.repartition("_key")
     # explode_outer: an empty basket yields a null item that matches no rule,
     # and no size filter is pushed below the shared partitioning.
-    pairs = sets.select(F.col(id_col), F.explode_outer(items).alias("_item"))
+    pairs = sets.select("_key", F.explode_outer(items).alias("_item"))
     matches = (
         pairs.join(rule_items, "_item")
-        .groupBy(id_col, "antecedent", "_y", "_need")
+        .groupBy("_key", "antecedent", "_y", "_need")
         .agg(F.count(F.lit(1)).alias("_hits"))
         .where(F.col("_hits") == F.col("_need"))
-        .groupBy(id_col)
+        .groupBy("_key")
         .agg(F.collect_set("_y").alias("_suggested"))
     )
-    return sets.join(matches, id_col, "left").select(
-        F.col(id_col),
+    return sets.join(matches, "_key", "left").select(
+        F.col(f"_key.{id_col}").alias(id_col),
         F.col(items),
         F.array_sort(
             F.array_except(F.coalesce(F.col("_suggested"), F.array().cast("array<string>")), F.col(items))

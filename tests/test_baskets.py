@@ -128,3 +128,11 @@ def test_min_count_is_exact():
     assert B.min_count(0.02, 1450) == 29
     assert B.min_count(0.01, 100) == 1
     assert B.min_count(0.5, 5) == 3
+
+
+def test_completion_keeps_a_null_id_basket(spark):
+    basket_df = _basket_df(spark, [["a", "b"], ["a", "b", "c"], ["a", "c"], ["b"]])
+    rules = B.mine(basket_df, 0.5).rules(0.6)
+    carts = spark.createDataFrame([(None, ["a"]), ("p2", ["c"])], "probe_id string, items array<string>")
+    got = {r.probe_id: r.prediction for r in B.complete(carts, rules, "probe_id").collect()}
+    assert got == {None: ["b", "c"], "p2": ["a"]}
