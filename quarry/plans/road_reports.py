@@ -38,6 +38,7 @@ JOBS = [
     "event_type_values",
     "complete_road_events",
     "road_event_reports",
+    "event_type_variants",
 ]
 
 
@@ -133,6 +134,23 @@ def event_type_values(spark: SparkSession, root: str) -> DataFrame:
     return distinct_values(road_events(spark, root), "event_type")
 
 
+def event_type_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Event types grouped by their normalised form (lower case, outer white space removed).
+
+    One row per normalised type with its raw spellings (sorted), how many
+    there are and how many events use any of them; null types are left out.
+    Shows which categories the exact-text reports split into several rows.
+    """
+    events = road_events(spark, root).where(F.col("event_type").isNotNull())
+    norm = F.lower(F.regexp_replace("event_type", r"^\s+|\s+$", ""))
+    per_spelling = events.groupBy(norm.alias("event_type_normalized"), "event_type").agg(F.count(F.lit(1)).alias("n"))
+    return per_spelling.groupBy("event_type_normalized").agg(
+        F.array_sort(F.collect_list("event_type")).alias("spellings"),
+        F.count(F.lit(1)).cast("int").alias("spelling_count"),
+        F.sum("n").alias("event_count"),
+    )
+
+
 def complete_road_events(spark: SparkSession, root: str) -> DataFrame:
     """Road events with every column present (no null, no NaN coordinate), unchanged."""
     return complete_rows(road_events(spark, root))
@@ -243,6 +261,18 @@ RECENT_INCIDENT_DAYS_SQL = _top_sql(INCIDENTS_PER_DAY_SQL, "day DESC NULLS LAST"
 
 EVENT_TYPE_VALUES_SQL = "SELECT DISTINCT event_type FROM road_events"
 
+EVENT_TYPE_VARIANTS_SQL = """
+SELECT event_type_normalized, list_sort(list(event_type)) AS spellings,
+       CAST(COUNT(*) AS INTEGER) AS spelling_count, SUM(n) AS event_count
+FROM (
+  SELECT lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')) AS event_type_normalized, event_type,
+         COUNT(*) AS n
+  FROM road_events WHERE event_type IS NOT NULL
+  GROUP BY 1, 2
+) AS spellings
+GROUP BY event_type_normalized
+"""
+
 COMPLETE_ROAD_EVENTS_SQL = """
 SELECT * FROM road_events
 WHERE event_id IS NOT NULL AND event_type IS NOT NULL AND event_description IS NOT NULL

@@ -24,6 +24,7 @@ CASES = [
     (rr.recent_incident_days, rr.RECENT_INCIDENT_DAYS_SQL),
     (rr.event_type_values, rr.EVENT_TYPE_VALUES_SQL),
     (rr.complete_road_events, rr.COMPLETE_ROAD_EVENTS_SQL),
+    (rr.event_type_variants, rr.EVENT_TYPE_VARIANTS_SQL),
 ]
 
 
@@ -83,3 +84,23 @@ def test_complete_rows_drop_nan(spark):
     from quarry.operators.prepare import complete_rows
 
     assert [r.id for r in complete_rows(df).collect()] == [2]
+
+
+def test_event_type_variants_small_case(spark):
+    import os
+    import tempfile
+
+    from quarry.sources.schemas import schema_of
+
+    # Spellings made up for the test.
+    types = ["Accident", "accident ", "accident", "  ACCIDENT", "fire", None, "accident"]
+    fields = schema_of("road_events").fieldNames()
+    rows = [tuple([i, t] + [None] * (len(fields) - 2)) for i, t in enumerate(types)]
+    root = tempfile.mkdtemp(prefix="run-variants-")
+    spark.createDataFrame(rows, schema_of("road_events")).write.parquet(os.path.join(root, "road_events.parquet"))
+    got = {r.event_type_normalized: (r.spellings, r.spelling_count, r.event_count)
+           for r in rr.event_type_variants(spark, root).collect()}
+    assert got == {
+        "accident": (["  ACCIDENT", "Accident", "accident", "accident "], 4, 5),
+        "fire": (["fire"], 1, 1),
+    }
