@@ -122,3 +122,17 @@ def test_clean_points_keeps_amended_locations(spark):
 def test_read_table_uses_declared_schema(spark, sf001):
     df = read_table(spark, sf001, "crime_messages")
     assert dict(df.dtypes)["value"] == "binary"
+
+
+def test_shortest_decimal_round_trips_across_magnitudes(spark):
+    import random
+
+    rng = random.Random(1)
+    values = [rng.uniform(1, 10) * 10**e * rng.choice([1, -1]) for e in range(-12, 12) for _ in range(20)]
+    values += [0.0, 1e-5, 1.2345678901234567e-5, 1e7, 2e-3, 1.7976931348623157e308, 123456789012345678.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    for r in df.select("x", shortest_decimal(F.col("x")).alias("s")).collect():
+        assert float(r.s) == r.x
+        assert "e" not in r.s.lower() and "." in r.s
+        digits = r.s.replace("-", "").replace(".", "").strip("0")
+        assert digits == repr(r.x).lower().split("e")[0].replace("-", "").replace(".", "").strip("0")
