@@ -140,3 +140,14 @@ def test_lloyd_fixed_point_per_group(spark):
     again = C.cluster_groups(df.repartition(5), ["g"], ["x", "y"], 7).toPandas()
     merged = out.merge(again, on=["g", "i"])
     assert (merged.cluster_x == merged.cluster_y).all()
+
+
+def test_fixed_points_on_odd_rows(spark, odd):
+    labels = cj.incident_location_clusters(spark, odd).toPandas()
+    _assert_fixed_point(labels[["latitude", "longitude"]].to_numpy(), labels["cluster"].to_numpy())
+    crime = cj.crime_point_clusters(spark, odd).toPandas()
+    assert crime[["lat", "lon"]].notna().all().all()
+    _assert_fixed_point(crime[["lat", "lon"]].to_numpy(), crime["cluster"].to_numpy())
+    tiers = cj.organization_workload_tiers(spark, odd).toPandas()
+    assert tiers.organization_name.notna().all() and tiers.organization_name.is_unique
+    _assert_fixed_point(tiers[["total_events"]].to_numpy(dtype=float), tiers["tier"].to_numpy())

@@ -168,3 +168,9 @@ def test_out_of_order_partition_fails_loudly(spark, sf001):
     store = S.BatchStore(tempfile.mkdtemp(prefix="quarry-disorder-"))
     with pytest.raises(Exception, match="offset order"):
         S.run_batching(spark, "parquet", {"path": staging, "maxFilesPerTrigger": "1"}, store, size=1000)
+
+
+def test_per_batch_clusters_on_odd_rows(spark, odd):
+    _assert_batch_fixed_points(sj.cluster_per_batch(spark, odd).toPandas())
+    lookups = sj.cluster_lookup(spark, odd).toPandas()
+    assert lookups.cluster.notna().all()
