@@ -174,3 +174,23 @@ def test_per_batch_clusters_on_odd_rows(spark, odd):
     _assert_batch_fixed_points(sj.cluster_per_batch(spark, odd).toPandas())
     lookups = sj.cluster_lookup(spark, odd).toPandas()
     assert lookups.cluster.notna().all()
+
+
+def test_encode_decode_round_trip_property(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    coordinate = st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False, width=64))
+    point = st.tuples(st.integers(min_value=0, max_value=2**63 - 1), coordinate, coordinate)
+
+    @settings(max_examples=4, deadline=None, database=None)
+    @given(st.lists(point, min_size=1, max_size=300))
+    def check(points):
+        df = spark.createDataFrame(points, "dr_number long, lat double, lon double")
+        line = encode_point_line(F.col("dr_number"), F.col("lat"), F.col("lon"))
+        back = df.select("dr_number", "lat", "lon", decode_point(line.cast("binary")).alias("p")).collect()
+        for r in back:
+            assert r.p is not None
+            assert (r.p.dr_number, r.p.lat, r.p.lon) == (r.dr_number, r.lat, r.lon)
+
+    check()
