@@ -140,3 +140,22 @@ def test_wide_ids_are_reindexed_and_mapped_back(spark):
     assert users and all(r.user_id >= shift_u for r in users)
     unknown = spark.createDataFrame([(1, 2)], "user_id long, movie_id long")
     assert wide_model.score(unknown).count() == 0
+
+
+def test_rmse_hand_case(spark):
+    df = spark.createDataFrame([(3.0, 2.0), (4.0, 4.0), (5.0, 3.0)], "rating double, prediction double")
+    assert rmse(df, "rating", "prediction") == pytest.approx((5 / 3) ** 0.5)
+
+
+def test_pair_predictions_beat_the_mean_on_rated_pairs(spark, sf001):
+    preds = rj.predict_ratings(spark, sf001)
+    rated = rj.ratings(spark, sf001).where(F.col("rating").isNotNull())
+    mean = rated.agg(F.avg("rating")).first()[0]
+    pairs = preds.join(rated, ["user_id", "movie_id"])
+    stats = pairs.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sqrt(F.avg(F.pow(F.col("prediction") - F.col("rating"), 2))).alias("model"),
+        F.sqrt(F.avg(F.pow(F.lit(mean) - F.col("rating"), 2))).alias("mean"),
+    ).first()
+    assert stats.n > 0
+    assert stats.model < stats["mean"]
