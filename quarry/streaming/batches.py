@@ -6,10 +6,12 @@ topic partition the records are numbered 0, 1, 2, ... in offset order and
 record ``n`` belongs to batch ``n // size + 1``.
 
 Numbering is a stateful streaming operator keyed by topic partition: the
-state is the number of records already seen in that partition, so the
-result does not depend on how the stream is cut into micro-batches.  A
-partition's messages must arrive in offset order across micro-batches, as
-Kafka delivers them (within a micro-batch they are sorted).  The work per
+state is the number of records already seen in that partition and the last
+offset numbered, so the result does not depend on how the stream is cut
+into micro-batches.  A partition's messages must arrive in offset order
+across micro-batches, as Kafka delivers them (within a micro-batch they are
+sorted); an offset at or below the last one numbered stops the job with an
+error instead of numbering it wrongly.  The work per
 key and micro-batch is bounded by the source's rate limit
 (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
 
