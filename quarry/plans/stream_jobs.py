@@ -91,7 +91,12 @@ def _batched(spark: SparkSession, root: str, max_batches: int | None) -> S.Batch
     def build():
         store = S.BatchStore(work_dir(spark, "stream_batches" if max_batches is None else "stream_bounded"))
         fmt, options = topic_source(root)
-        S.run_batching(spark, fmt, options, store, BATCH_SIZE, max_batches)
+        partitions = None
+        if max_batches is not None:
+            # A replayed topic reports no partition list; read it from the messages.
+            messages = read_table(spark, root, "crime_messages").select("partition").distinct()
+            partitions = [r[0] for r in messages.collect()]
+        S.run_batching(spark, fmt, options, store, BATCH_SIZE, max_batches, partitions)
         return store
 
     return _memo(spark, root, f"batches-{max_batches}", build)

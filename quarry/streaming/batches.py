@@ -22,6 +22,7 @@ stopped job restart where it left off without losing or repeating records.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -29,6 +30,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.messages import parse_point_line, point_line
@@ -141,14 +143,21 @@ def run_batching(
     store: BatchStore,
     size: int = BATCH_SIZE,
     max_batches: int | None = None,
+    partitions: Sequence[int] | None = None,
 ) -> None:
-    """Consume everything available on the topic into the store, then stop.
+    """Consume the topic into the store, then stop.
 
     Two queries share the topic: one stores the count batches, partitioned
     by (partition, batch_no); one quarantines rejected messages.  Both keep
     their progress in checkpoints under the store, so running this again
     after a stop, or after more messages arrive, continues where it left
     off.
+
+    Without ``max_batches`` everything available is consumed.  With it, the
+    job finishes as soon as every topic partition has stored its
+    ``max_batches`` full batches, or when the topic is drained.  The
+    partitions are taken from Kafka's progress reports, or from
+    ``partitions`` for other sources; without either, the topic is drained.
     """
     decoded = decode(subscribe(spark, fmt, options))
     batched = count_batches(accepted(decoded), size, max_batches)
@@ -170,10 +179,74 @@ def run_batching(
         .trigger(availableNow=True)
         .start()
     )
+    if max_batches is not None:
+        _stop_when_full(spark, q1, store, max_batches * size, partitions)
+        _stop_when_caught_up(q2, _end_offsets(q1))
     q1.awaitTermination()
     q2.awaitTermination()
 
 
+def _end_offsets(query: StreamingQuery) -> dict | None:
+    progress = query.lastProgress
+    if progress is None:
+        return None
+    sources = json.loads(progress.json).get("sources") or []
+    if not sources:
+        return None
+    end = sources[0].get("endOffset")
+    return json.loads(end) if isinstance(end, str) else end
+
+
+def _topic_partitions(end: dict | None) -> list[int] | None:
+    """Partition numbers from Kafka end offsets, shaped {topic: {partition: offset}}."""
+    if not end or not all(isinstance(v, dict) for v in end.values()):
+        return None
+    return sorted({int(p) for parts in end.values() for p in parts})
+
+
+def _reached(position: dict | None, target: dict | None) -> bool:
+    """Whether a source position is at or past ``target`` (Kafka or file-source offsets)."""
+    if target is None:
+        return True
+    if position is None:
+        return False
+    if "logOffset" in target:
+        return position.get("logOffset", -1) >= target["logOffset"]
+    return all(
+        position.get(topic, {}).get(p, -1) >= offset for topic, parts in target.items() for p, offset in parts.items()
+    )
+
+
+def _stop_when_full(
+    spark: SparkSession, query: StreamingQuery, store: BatchStore, rows: int, partitions: Sequence[int] | None
+) -> None:
+    """Stop ``query`` once every partition has ``rows`` records committed to the store."""
+    seen_batch = None
+    while query.isActive and not query.awaitTermination(1.0):
+        progress = query.lastProgress
+        if progress is None or progress["batchId"] == seen_batch:
+            continue
+        seen_batch = progress["batchId"]
+        known = list(partitions) if partitions is not None else _topic_partitions(_end_offsets(query))
+        if not known:
+            continue
+        stored = {
+            r["partition"]: r["n"]
+            for r in read_batches(spark, store).groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
+        if all(stored.get(p, 0) >= rows for p in known):
+            query.stop()
+
+
+def _stop_when_caught_up(query: StreamingQuery, target: dict | None) -> None:
+    """Stop ``query`` once its source has read at least as far as ``target``."""
+    if target is None:
+        return
+    while query.isActive and not query.awaitTermination(1.0):
+        if _reached(_end_offsets(query), target):
+            query.stop()
+
+
 def read_batches(spark: SparkSession, store: BatchStore, batches: Sequence[int] | None = None) -> DataFrame:
     """Stored batch rows, optionally only the given batch numbers; missing batches are skipped.
 

@@ -194,3 +194,21 @@ def test_encode_decode_round_trip_property(spark):
             assert (r.p.dr_number, r.p.lat, r.p.lon) == (r.dr_number, r.lat, r.lon)
 
     check()
+
+
+def test_bounded_run_stops_once_partitions_are_full(spark, sf001):
+    src = os.path.join(sf001, "crime_messages.parquet")
+    staging = tempfile.mkdtemp(prefix="quarry-staging-")
+    _write_topic_files(src, staging, 10)
+    full = S.BatchStore(tempfile.mkdtemp(prefix="quarry-full-"))
+    S.run_batching(spark, "parquet", {"path": staging}, full, size=300)
+    expected = S.read_batches(spark, full, [1, 2])
+    bounded = S.BatchStore(tempfile.mkdtemp(prefix="quarry-bounded-"))
+    S.run_batching(spark, "parquet", {"path": staging, "maxFilesPerTrigger": "1"}, bounded, size=300,
+                   max_batches=2, partitions=[0])
+    got = S.read_batches(spark, bounded)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    planned = [f for f in os.listdir(os.path.join(bounded.checkpoint("batches"), "offsets")) if f.isdigit()]
+    assert len(planned) < 10  # stopped before reading every file
+    # The quarantine read at least as far as the batches did.
+    assert S.read_quarantine(spark, bounded).count() >= 1
