@@ -48,7 +48,7 @@ def with_features(df: DataFrame, cols: Sequence[str], out: str = "features") ->
 class Clustering:
     """A fitted K-means model plus the canonical numbering of its clusters."""
 
-    model: KMeansModel
+    model: KMeansModel | None
     cols: list[str]
     label_of: dict[int, int]
     sizes: dict[int, int] = field(default_factory=dict)
@@ -60,6 +60,8 @@ class Clustering:
 
     def assign(self, df: DataFrame, label: str = "cluster") -> DataFrame:
         """Add the canonical label of the nearest centre to every row of ``df``."""
+        if self.model is None:
+            return df.withColumn(label, F.lit(None).cast("int"))
         mapping = F.create_map(*[x for old, new in sorted(self.label_of.items()) for x in (F.lit(old), F.lit(new))])
         scored = self.model.setFeaturesCol("_features").setPredictionCol("_prediction").transform(with_features(df, self.cols, "_features"))
         return scored.withColumn(label, mapping[F.col("_prediction")].cast("int")).drop("_features", "_prediction")
@@ -73,8 +75,11 @@ def fit_clusters(
     Fewer distinct points than ``k`` give as many clusters as distinct
     points.  The tolerance is zero, so iterations stop only when no centre
     moves; ``converged`` reports whether that happened within ``max_iter``.
+    No rows give an empty clustering that labels nothing.
     """
     cols = list(cols)
+    if df.isEmpty():
+        return Clustering(None, cols, {}, {}, True)
     features = with_features(df.select(*cols), cols)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
     summary = model.summary

@@ -151,3 +151,12 @@ def test_fixed_points_on_odd_rows(spark, odd):
     tiers = cj.organization_workload_tiers(spark, odd).toPandas()
     assert tiers.organization_name.notna().all() and tiers.organization_name.is_unique
     _assert_fixed_point(tiers[["total_events"]].to_numpy(dtype=float), tiers["tier"].to_numpy())
+
+
+def test_empty_input_gives_empty_clustering(spark):
+    df = spark.createDataFrame([], "x double, y double")
+    model = C.fit_clusters(df, ["x", "y"], 4)
+    assert model.clusters == 0
+    assert model.assign(df).count() == 0
+    row = C.silhouette(model.assign(df), ["x", "y"]).first()
+    assert (row.clusters, row.silhouette) == (0, None)
