@@ -212,3 +212,21 @@ def test_bounded_run_stops_once_partitions_are_full(spark, sf001):
     assert len(planned) < 10  # stopped before reading every file
     # The quarantine read at least as far as the batches did.
     assert S.read_quarantine(spark, bounded).count() >= 1
+
+
+def test_published_topic_streams_back_to_the_points(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from quarry.streaming.topic import publish, to_messages
+
+    points = sj.clean_crime_points(spark, sf001)
+    order = [F.col(c).asc_nulls_first() for c in ("dr_number", "lat", "lon")]
+    folder = os.path.join(tempfile.mkdtemp(prefix="quarry-topic-"), "topic")
+    publish(to_messages(points, ["dr_number", "lat", "lon"], order), "parquet", {"path": folder}, topic="crime_points")
+    store = S.BatchStore(tempfile.mkdtemp(prefix="quarry-ingest-"))
+    S.run_ingest(spark, "parquet", {"path": folder}, store)
+    back = S.read_records(spark, store)
+    assert S.read_quarantine(spark, store).count() == 0
+    assert sorted(r.offset for r in back.select("offset").collect()) == list(range(points.count()))
+    got = back.select("dr_number", "lat", "lon")
+    assert got.exceptAll(points).count() == 0 and points.exceptAll(got).count() == 0
