@@ -159,3 +159,16 @@ def test_pair_predictions_beat_the_mean_on_rated_pairs(spark, sf001):
     ).first()
     assert stats.n > 0
     assert stats.model < stats["mean"]
+
+
+def test_keyed_split_follows_keys(spark, sf001):
+    from quarry.operators.recommend import split_column
+
+    df = rj.ratings(spark, sf001)
+    tagged = split_column(df, 0.2, 7, keys=["user_id", "movie_id"])
+    per_pair = tagged.groupBy("user_id", "movie_id").agg(F.countDistinct("split").alias("sides"))
+    assert per_pair.where("sides > 1").count() == 0
+    share = tagged.where("split = 'test'").count() / tagged.count()
+    assert abs(share - 0.2) < 0.02
+    again = split_column(df.repartition(5), 0.2, 7, keys=["user_id", "movie_id"])
+    assert tagged.exceptAll(again).count() == 0
