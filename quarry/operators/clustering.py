@@ -220,7 +220,7 @@ def cluster_groups(
         if pdf.empty:
             return pdf.assign(**{label: pd.Series(dtype="int32")})[names + [label]]
         pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        key = [zlib.crc32(repr(pdf[c].iloc[0]).encode()) for c in group_cols]
+        key = [zlib.crc32(str(pdf[c].iloc[0]).encode()) for c in group_cols]
         group_seed = int(np.random.SeedSequence([seed, *key]).generate_state(1)[0])
         labels = lloyd_fixed_point(pdf[cols].to_numpy(dtype=np.float64), k, seed=group_seed)
         out = pdf[names].copy()
