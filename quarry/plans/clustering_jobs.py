@@ -158,8 +158,12 @@ def _export(spark: SparkSession, root: str) -> str:
 
 
 def read_points_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported points folder back by its header line, with declared types."""
-    return read_delimited(spark, path, schema=POINT_SCHEMA, header=True).select("dr_number", "lat", "lon")
+    """Read an exported points folder back by its header line, with declared types.
+
+    The header must name the columns dr_number, lat, lon; a file whose header
+    differs is an error rather than silently read by position.
+    """
+    return read_delimited(spark, path, schema=POINT_SCHEMA, header=True, check_header=True).select("dr_number", "lat", "lon")
 
 
 def crime_points_export(spark: SparkSession, root: str) -> DataFrame:

@@ -115,7 +115,7 @@ def score_holdout(spark: SparkSession, root: str) -> DataFrame:
     """Predictions for test rows (non-null rating) whose user and movie were seen in training."""
     tagged, model = _holdout(spark, root)
     test = tagged.where((F.col("split") == "test") & F.col("rating").isNotNull()).select("user_id", "movie_id", "rating")
-    return model.score(test).select("user_id", "movie_id", "rating", F.col("prediction").cast("float").alias("prediction"))
+    return model.score(model.known(test)).select("user_id", "movie_id", "rating", F.col("prediction").cast("float").alias("prediction"))
 
 
 def recommender_holdout_eval(spark: SparkSession, root: str) -> DataFrame:

@@ -33,14 +33,19 @@ def read_delimited(
     sep: str = ",",
     header: bool = True,
     names: Sequence[str] | None = None,
+    check_header: bool = False,
 ) -> DataFrame:
     """Read delimited text (CSV, tab-separated ``.dat``), header or not.
 
     With ``schema`` the types are declared; without it they are inferred,
     which costs an extra pass over the files.  ``names`` renames columns by
-    position, for headerless files.
+    position, for headerless files.  ``check_header`` makes Spark match each
+    file's header line against the declared column names and fail on a
+    mismatch, instead of applying the schema by position.
     """
     reader = spark.read.option("sep", sep).option("header", header).option("mode", "PERMISSIVE")
+    if check_header:
+        reader = reader.option("enforceSchema", False)
     if schema is not None:
         reader = reader.schema(schema)
     else:

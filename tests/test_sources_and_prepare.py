@@ -136,3 +136,14 @@ def test_shortest_decimal_round_trips_across_magnitudes(spark):
         assert "e" not in r.s.lower() and "." in r.s
         digits = r.s.replace("-", "").replace(".", "").strip("0")
         assert digits == repr(r.x).lower().split("e")[0].replace("-", "").replace(".", "").strip("0")
+
+
+def test_header_check_rejects_a_mismatched_file(spark):
+    import pytest
+
+    path = os.path.join(_fresh(), "points")
+    spark.createDataFrame([(1, 2.0, 3.0)], "dr_number long, lon double, lat double").write.option("header", True).csv(path)
+    with pytest.raises(Exception):
+        read_delimited(spark, path, schema="dr_number long, lat double, lon double", check_header=True).collect()
+    ok = read_delimited(spark, path, schema="dr_number long, lon double, lat double", check_header=True)
+    assert ok.first().lon == 2.0
