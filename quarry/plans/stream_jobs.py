@@ -123,7 +123,11 @@ def scan_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_bounded(spark: SparkSession, root: str) -> DataFrame:
-    """Only the first three count batches of each partition, as a bounded consumer keeps them."""
+    """Only the first three count batches of each partition, as a bounded consumer keeps them.
+
+    The consumer stops as soon as every topic partition has stored its three
+    full batches, or when the topic is drained.
+    """
     return S.read_batches(spark, _batched(spark, root, KEPT_BATCHES))
 
 
