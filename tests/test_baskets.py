@@ -136,3 +136,17 @@ def test_completion_keeps_a_null_id_basket(spark):
     carts = spark.createDataFrame([(None, ["a"]), ("p2", ["c"])], "probe_id string, items array<string>")
     got = {r.probe_id: r.prediction for r in B.complete(carts, rules, "probe_id").collect()}
     assert got == {None: ["b", "c"], "p2": ["a"]}
+
+
+def test_completion_against_brute_force(spark):
+    rng = random.Random(11)
+    baskets = [sorted(set(rng.sample("abcdefgh", rng.randint(0, 6)))) for _ in range(80)]
+    basket_df = _basket_df(spark, baskets)
+    rules = B.mine(basket_df, 0.1).rules(0.3)
+    rule_list = [(set(r.antecedent), r.consequent[0]) for r in rules.collect()]
+    expected = {
+        str(i): sorted({y for x, y in rule_list if x <= set(b)} - set(b)) for i, b in enumerate(baskets)
+    }
+    for limit in (B.BROADCAST_RULE_ITEMS, 0):
+        got = {r.id: r.prediction for r in B.complete(basket_df, rules, "id", broadcast_limit=limit).collect()}
+        assert got == expected
