@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.coordinates import location_part
@@ -107,25 +107,27 @@ def clean_points(df: DataFrame, id_col: str, location_col: str, id_name: str = "
 
 
 def dense_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
-    """Number rows densely from 0 in a total order without a single-partition window.
+    """Number rows densely from 0 in a total order without a single-partition pass over the rows.
 
     The rows are range-partitioned and sorted by ``order`` and materialised
-    once; each partition's row count gives its starting number, and every row
-    adds its position within its partition.  Only one count per partition
-    reaches the driver.
+    once, each row keeping its partition number and its position within the
+    partition.  A running sum over the per-partition row counts gives each
+    partition's starting number; that table has one row per partition, so
+    it is small whatever the data size, and is broadcast back to the rows.
+    Nothing passes through the driver.
     """
     from quarry.session import cut_lineage
 
     ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     )
-    ordered = cut_lineage(ordered)
-    counts = dict(ordered.groupBy("_pid").count().collect())
-    starts, running = {}, 0
-    for pid in sorted(counts):
-        starts[pid] = running
-        running += counts[pid]
-    if not starts:
-        return ordered.drop("_pid", "_local").withColumn(name, F.lit(None).cast("bigint"))
-    start_of = F.create_map(*[x for pid, s in starts.items() for x in (F.lit(pid), F.lit(s))])
-    return ordered.withColumn(name, (start_of[F.col("_pid")] + F.col("_local")).cast("bigint")).drop("_pid", "_local")
+    ordered = cut_lineage(ordered, "dense_sequence")
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        ordered.groupBy("_pid")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    )
+    return ordered.join(F.broadcast(starts), "_pid").select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_start") + F.col("_local")).cast("bigint").alias(name)
+    )
