@@ -172,3 +172,15 @@ def test_keyed_split_follows_keys(spark, sf001):
     assert abs(share - 0.2) < 0.02
     again = split_column(df.repartition(5), 0.2, 7, keys=["user_id", "movie_id"])
     assert tagged.exceptAll(again).count() == 0
+
+
+def test_restricting_to_every_item_keeps_the_model(spark, sf001):
+    import tempfile
+
+    model = rj._service(spark, sf001)
+    everything = rj.ratings(spark, sf001).select("movie_id").distinct()
+    assert model.restricted_to(everything, tempfile.mkdtemp(prefix="run-restrict-")) is model
+    some = rj.movies(spark, sf001).select("movie_id")
+    restricted = model.restricted_to(some, tempfile.mkdtemp(prefix="run-restrict-"))
+    kept = {r.id for r in restricted.model.itemFactors.select("id").collect()}
+    assert kept <= {r.movie_id for r in some.collect()}
