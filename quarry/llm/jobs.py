@@ -10,7 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import exact_dedup, language_id, mixing, packing, simhash
+from quarry.llm import (
+    exact_dedup,
+    language_id,
+    license_scan,
+    line_dedup,
+    mixing,
+    packing,
+    secret_scan,
+    simhash,
+    token_counts,
+    vector_search,
+)
 from quarry.session import work_dir
 from quarry.sources.tables import read_table
 
@@ -85,3 +96,64 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Every document's SimHash fingerprint and group of near copies."""
     groups = simhash.near_duplicates(read_table(spark, root, "documents"))
     return groups.select("doc_id", simhash.as_hex().alias("fingerprint"), "component_id")
+
+
+def licenses(spark: SparkSession, root: str) -> DataFrame:
+    """The licences every document names or contains, and where short notices of them stand."""
+    templates = {f"notice {label}": texts for label, texts in license_scan.NOTICES.items()}
+    templates |= {f"text {label}": texts for label, texts in license_scan.TEMPLATES.items()}
+    found = license_scan.scan(read_table(spark, root, "documents"), templates)
+    notices = F.filter("matches", lambda m: m["label"].startswith("notice "))
+
+    def labels(matches) -> F.Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: F.substring_index(m["label"], " ", -1)))), ",")
+
+    places = F.transform(notices, lambda m: m["start"])
+    longest = F.array_max(F.transform("matches", lambda m: m["length"]))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(notices).cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"),
+        F.array_max(places).alias("last_word"),
+        labels(notices).alias("base_labels"),
+        labels(F.col("matches")).alias("labels"),
+        # The share of the document that its longest licence wording makes up.
+        F.coalesce(longest / F.col("n_words"), F.lit(0.0)).alias("score"),
+    )
+
+
+def secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Passwords, keys and tokens in every document, by kind and place."""
+    found = secret_scan.scan(read_table(spark, root, "documents"))
+    first = ("assign", "access", "hex")
+
+    def count(kind: str) -> F.Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans) -> F.Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[count(kind) for kind in first],
+        F.sha2(joined(F.filter("secrets", lambda s: s["kind"].isin(*first))).cast("binary"), 256).alias("base_sha256"),
+        joined(F.col("secrets")).alias("spans"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    vectors = read_table(spark, root, "embeddings")
+    return vector_search.search(vector_search.build(vectors), vectors.where("vec_id % 20 = 0"))
+
+
+def token_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Words and tokens of every document."""
+    return token_counts.count_tokens(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's text without lines that repeat an earlier one of the corpus."""
+    docs = read_table(spark, root, "documents")
+    return line_dedup.without_repeats(docs, line_dedup.repeated_lines(docs))
