@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
+from quarry.llm.sizes import broadcast_if_small, is_small
 from quarry.session import cut_lineage
 
 MAX_EDITS = 2
@@ -65,37 +66,40 @@ def near_lines(docs_lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int
     named = [(key.alias(f"key_{i}"), own) for i, (key, own) in enumerate(keys)]
     # Equal lines have equal keys, so a minimum keeps them and a line with very many copies is
     # one row per task.
-    distinct = (
+    distinct = cut_lineage(
         docs_lines.where(F.char_length("line") >= min_chars)
         .select(_line_id().alias("id"), *[key for key, _ in named])
         .groupBy("id")
-        .agg(*[F.min(f"key_{i}").alias(f"key_{i}") for i in range(len(named))])
+        .agg(*[F.min(f"key_{i}").alias(f"key_{i}") for i in range(len(named))]),
+        "line-segments",
     )
     rows = distinct.select(
         F.xxhash64("id").alias("line_hash"),
         F.explode(F.array(*[F.struct(F.col(f"key_{i}").alias("key"), F.lit(own).alias("own")) for i, (_, own) in enumerate(named)])).alias("at"),
     ).select("at.key", "at.own", "line_hash")
-    stored = rows.where("own").select("key", F.col("line_hash").alias("a"))
-    met = cut_lineage(
-        rows.select("key", F.col("line_hash").alias("b")).join(stored, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(),
-        "line-candidates",
+    # Few keys are a segment of one line and looked up by another; only their lines go on.
+    shared = cut_lineage(
+        rows.groupBy("key")
+        .agg(F.max("own").alias("own"), F.min("line_hash").alias("low"), F.max("line_hash").alias("high"))
+        .where("own and low <> high")
+        .select("key"),
+        "shared-segments",
     )
-    wanted = cut_lineage(met.select(F.explode(F.array("a", "b")).alias("line_hash")).distinct(), "candidate-lines")
+    met = cut_lineage(rows.join(broadcast_if_small(shared), "key", "left_semi"), "segment-lines")
+    wanted = cut_lineage(met.select("line_hash").distinct(), "candidate-lines")
     texts = cut_lineage(
         docs_lines.select("line", _line_id().alias("id"))
         .withColumn("line_hash", F.xxhash64("id"))
-        .join(wanted, "line_hash", "left_semi")
+        .join(broadcast_if_small(wanted), "line_hash", "left_semi")
         .distinct(),
         "candidate-texts",
     )
-    left = texts.select(F.col("line_hash").alias("a"), F.col("id").alias("id_a"), F.col("line").alias("line_a"))
-    right = texts.select(F.col("line_hash").alias("b"), F.col("id").alias("id_b"), F.col("line").alias("line_b"))
-    return (
-        met.join(left, "a")
-        .join(right, "b")
-        .where(F.levenshtein("line_a", "line_b", max_edits).between(0, max_edits))
-        .select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
-    )
+    met = met.join(texts, "line_hash")
+    stored = met.where("own").select("key", F.col("id").alias("a"), F.col("line").alias("line_a"))
+    asking = met.select("key", F.col("id").alias("b"), F.col("line").alias("line_b"))
+    close = F.levenshtein("line_a", "line_b", max_edits).between(0, max_edits)
+    # Compared within the join, so that lines that merely share a segment never become rows.
+    return stored.join(asking, (stored["key"] == asking["key"]) & (F.col("a") != F.col("b")) & close).select("a", "b")
 
 
 def repeated_lines(
@@ -133,7 +137,10 @@ def without_repeats(docs: DataFrame, repeats: DataFrame, id_column: str = "doc_i
 
     A document whose lines all repeat has an empty text; a null text stays null.
     """
-    dropped = repeats.groupBy(F.col("doc_id").alias("repeat_id")).agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
+    repeats = cut_lineage(repeats.select(F.col("doc_id").alias("repeat_id"), "line_no"), "repeats")
+    dropped = repeats.groupBy("repeat_id").agg(F.array_sort(F.collect_set("line_no")).alias("dropped"))
+    if is_small(repeats):
+        dropped = F.broadcast(dropped)
     rows = docs.select(F.col(id_column).alias("doc_id"), F.split(text_column, "\n").alias("lines"))
     none = F.array().cast("array<int>")
     found = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("repeat_id")), "left").withColumn("dropped", F.coalesce("dropped", none))
