@@ -88,7 +88,8 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
                 for i in range(0, len(texts), _TEXTS):
                     profile = profiles(list(texts[i : i + _TEXTS])).sum(axis=0, dtype=np.float64)
                     total[language] = total.get(language, 0) + profile
-        yield pd.DataFrame({"language": list(total), "profile": [np.rint(v).astype(np.int64) for v in total.values()]})
+        if total:
+            yield pd.DataFrame({"language": list(total), "profile": [np.rint(v).astype(np.int64) for v in total.values()]})
 
     rows = (
         labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
