@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.coordinates import DECIMAL, shortest_decimal
 
-# The raw value must look like one JSON string literal, surrounding white space allowed.
-_JSON_STRING_SHAPE = r'(?s)^\s*".*"\s*$'
+# Exactly one JSON string literal, with nothing but JSON white space around it.
+_JSON_STRING = r'\A[ \t\r\n]*"[^"\\\x00-\x1F]*+(?:\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4})[^"\\\x00-\x1F]*+)*+"[ \t\r\n]*\z'
 # dr_number,lat,lon: an integer, then two decimal numbers that may be empty.
-_POINT_LINE = rf"^([+-]?[0-9]+),({DECIMAL})?,({DECIMAL})?$"
+_POINT_LINE = rf"^([+-]?[0-9]+),({DECIMAL})?,({DECIMAL})?\z"
 
 
 def json_string_content(value: Column) -> Column:
@@ -25,10 +25,7 @@ def json_string_content(value: Column) -> Column:
     """
     text = value.cast("string")
     decoded = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.when(
-        F.is_valid_utf8(text) & text.rlike(_JSON_STRING_SHAPE) & (F.size(decoded) == 1),
-        F.get(decoded, 0),
-    )
+    return F.when(F.is_valid_utf8(text) & text.rlike(_JSON_STRING), F.get(decoded, 0))
 
 
 def point_line(value: Column) -> Column:

@@ -25,10 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.arrays import sorted_set
-
-# Largest exploded rule table (rule, antecedent item) that may be broadcast to
-# the basket side; beyond it the join shuffles both sides on the item.
-BROADCAST_RULE_ITEMS = 2_000_000
+from quarry.session import cut_lineage
 
 
 def collect_items(lines: DataFrame, id_col: str, item_col: str, items: str = "items") -> DataFrame:
@@ -102,11 +99,10 @@ def mine(basket_df: DataFrame, min_support: float, items: str = "items", partiti
     spark = basket_df.sparkSession
     parallelism = spark.sparkContext.defaultParallelism
     transactions = basket_df.select(F.col(items)).where(F.col(items).isNotNull())
-    if transactions.rdd.getNumPartitions() < parallelism:
-        # FP-growth emits each basket's conditional transactions from the task
-        # that reads it; a table coalesced into a few partitions would do all
-        # of that in a few tasks.
-        transactions = transactions.repartition(parallelism)
+    # FP-growth emits each basket's conditional transactions from the task that
+    # reads it; a table coalesced into a few partitions would do all of that in a
+    # few tasks.
+    transactions = transactions.repartition(parallelism)
     fp = FPGrowth(itemsCol=items, minSupport=fp_support, minConfidence=1.0, numPartitions=partitions or parallelism)
     model = fp.fit(transactions)
     itemsets = model.freqItemsets.select(
@@ -141,7 +137,6 @@ def complete(
     id_col: str,
     items: str = "items",
     prediction: str = "prediction",
-    broadcast_limit: int = BROADCAST_RULE_ITEMS,
 ) -> DataFrame:
     """For each basket, the consequents of all rules whose antecedent it contains, less its items.
 
@@ -152,9 +147,9 @@ def complete(
     A rule applies when every item of its antecedent matched one of the
     basket's items: the (basket, item) pairs are joined to (rule, antecedent
     item) pairs on the item and the matches counted per (basket, rule).  The
-    exploded rule table is broadcast only when its measured row count is
-    within ``broadcast_limit``; otherwise both sides are shuffled on the
-    item and adaptive execution splits a hot item's partition.
+    exploded rules are written first, so Spark knows their size: it broadcasts
+    a small table, and for a large one shuffles both sides on the item and splits
+    a hot item's partition.
     """
     # Baskets are keyed by struct(id): never null itself (so the optimizer
     # infers no not-null filter that would make the two uses of the basket
@@ -163,13 +158,11 @@ def complete(
     rule_items = rules.select(
         F.col("antecedent"), F.col("consequent")[0].alias("_y")
     ).select("antecedent", "_y", F.size("antecedent").alias("_need"), F.explode("antecedent").alias("_item"))
-    n_rule_items = rule_items.count()
-    if n_rule_items <= broadcast_limit:
-        rule_items = F.broadcast(rule_items)
-        # Partition the baskets by key once: the broadcast join keeps that
-        # partitioning, so counting matches per (basket, rule), gathering
-        # them per basket and joining back to the baskets shuffle nothing more.
-        sets = sets.repartition("_key")
+    rule_items = cut_lineage(rule_items, "rule_items")
+    # Partition the baskets by key once: a broadcast join keeps that
+    # partitioning, so counting matches per (basket, rule), gathering
+    # them per basket and joining back to the baskets shuffle nothing more.
+    sets = sets.repartition("_key")
     # explode_outer: an empty basket yields a null item that matches no rule,
     # and no size filter is pushed below the shared partitioning.
     pairs = sets.select("_key", F.explode_outer(items).alias("_item"))

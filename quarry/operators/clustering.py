@@ -17,7 +17,6 @@ Distances are plain Euclidean on the unscaled columns.
 
 from __future__ import annotations
 
-import logging
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -33,10 +32,11 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from quarry.session import ship_by_value
 
-log = logging.getLogger(__name__)
-
-# Lloyd iterations allowed before giving up on an exact fixed point.
+# Lloyd iterations after which a fit that still moves is an error.
 MAX_ITER = 500
+# Centres count as unmoved below this share of the largest value: sums added up in another
+# order by other tasks differ by less.
+UNMOVED = 1e-10
 
 
 def with_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
@@ -52,7 +52,6 @@ class Clustering:
     cols: list[str]
     label_of: dict[int, int]
     sizes: dict[int, int] = field(default_factory=dict)
-    converged: bool = True
 
     @property
     def clusters(self) -> int:
@@ -73,24 +72,24 @@ def fit_clusters(
     """Fit K-means with ``k`` clusters on rows of ``df`` (no nulls in ``cols``).
 
     Fewer distinct points than ``k`` give as many clusters as distinct
-    points.  The tolerance is zero, so iterations stop only when no centre
-    moves; ``converged`` reports whether that happened within ``max_iter``.
-    No rows give an empty clustering that labels nothing.
+    points.  Iterations stop only when no centre moves; a fit that hasn't
+    come to rest after ``max_iter`` of them raises an error.  No rows give an
+    empty clustering that labels nothing.
     """
     cols = list(cols)
     if df.isEmpty():
-        return Clustering(None, cols, {}, {}, True)
+        return Clustering(None, cols, {}, {})
     features = with_features(df.select(*cols), cols)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="features").fit(features)
+    largest = df.agg(F.greatest(F.lit(0.0), *[F.max(F.abs(F.col(c).cast("double"))) for c in cols])).first()[0]
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=UNMOVED * largest, featuresCol="features").fit(features)
     summary = model.summary
     sizes = dict(enumerate(summary.clusterSizes))
-    converged = summary.numIter < max_iter
-    if not converged:
-        log.warning("K-means stopped after %d iterations before reaching a fixed point", max_iter)
+    if summary.numIter >= max_iter:
+        raise RuntimeError(f"K-means still moved after {max_iter} iterations")
     centers = model.clusterCenters()
     live = [i for i in range(len(centers)) if sizes.get(i, 0) > 0]
     order = sorted(live, key=lambda i: tuple(float(v) for v in centers[i]))
-    return Clustering(model, cols, {old: new for new, old in enumerate(order)}, sizes, converged)
+    return Clustering(model, cols, {old: new for new, old in enumerate(order)}, sizes)
 
 
 def cluster_centers(assigned: DataFrame, cols: Sequence[str], names: Sequence[str], by: Sequence[str] = (), label: str = "cluster", size: str = "points") -> DataFrame:
@@ -162,9 +161,9 @@ def lloyd_fixed_point(points: np.ndarray, k: int, seed: int, max_iter: int = MAX
         centres = np.stack([points[labels == j].mean(axis=0) for j in range(k)])
         new = _nearest(points, centres)
         if np.array_equal(new, labels):
-            break
+            return _canonical(points, labels)
         labels = new
-    return _canonical(points, labels)
+    raise RuntimeError(f"K-means still moved after {max_iter} iterations")
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

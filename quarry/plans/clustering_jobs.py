@@ -8,8 +8,9 @@
   clustered with k = 7.
 
 Every model uses seed 1 and runs to a fixed point; clusters are numbered
-by ascending centre.  A fitted model is kept for the session, so the labels,
-centres and silhouette of one job all describe the same clustering.
+by ascending centre.  A fitted model is kept as long as its input files stay
+the same, so the labels, centres and silhouette of one job all describe the
+same clustering.
 
 Each query is a function ``(spark, root)`` over the tables under ``root``.
 """
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import clustering as C
 from quarry.operators.prepare import clean_points, complete_rows
+from quarry.plans.reuse import once
 from quarry.plans.road_reports import COMPLETE_ROAD_EVENTS_SQL
 from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_csv, write_parquet
@@ -48,16 +50,6 @@ TIER_K = 7
 CRIME_K = 7
 POINT_SCHEMA = "dr_number bigint, lat double, lon double"
 
-_fitted: dict[tuple, tuple] = {}
-
-
-def _memo(spark: SparkSession, root: str, name: str, build):
-    key = (spark.sparkContext.applicationId, root, name)
-    if key not in _fitted:
-        _fitted[key] = build()
-    return _fitted[key]
-
-
 # ---- incident locations ---------------------------------------------------
 
 
@@ -67,7 +59,7 @@ def _incident_clustering(spark: SparkSession, root: str) -> tuple[DataFrame, C.C
         points = cut_lineage(events.select("event_id", "latitude", "longitude"), "incident_points")
         return points, C.fit_clusters(points, ["latitude", "longitude"], INCIDENT_K, seed=SEED)
 
-    return _memo(spark, root, "incidents", build)
+    return once(spark, root, ["road_events"], "incidents", build)
 
 
 def incident_location_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -115,7 +107,7 @@ def _tiering(spark: SparkSession, root: str) -> tuple[DataFrame, C.Clustering]:
         totals = cut_lineage(organization_totals(spark, root), "organization_totals")
         return totals, C.fit_clusters(totals, ["total_events"], TIER_K, seed=SEED)
 
-    return _memo(spark, root, "tiers", build)
+    return once(spark, root, ["road_events"], "tiers", build)
 
 
 def organization_workload_tiers(spark: SparkSession, root: str) -> DataFrame:
@@ -154,7 +146,7 @@ def _export(spark: SparkSession, root: str) -> str:
         write_csv(clean_crime_points(spark, root), path)
         return path
 
-    return _memo(spark, root, "crime_export", build)
+    return once(spark, root, ["crime_reports"], "crime_export", build)
 
 
 def read_points_file(spark: SparkSession, path: str) -> DataFrame:
@@ -177,7 +169,7 @@ def _crime_clustering(spark: SparkSession, root: str) -> tuple[DataFrame, C.Clus
         points = cut_lineage(exported.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()), "crime_points")
         return points, C.fit_clusters(points, ["lat", "lon"], CRIME_K, seed=SEED)
 
-    return _memo(spark, root, "crime", build)
+    return once(spark, root, ["crime_reports"], "crime", build)
 
 
 def crime_point_clusters(spark: SparkSession, root: str) -> DataFrame:

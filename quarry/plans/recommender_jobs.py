@@ -3,7 +3,7 @@
 The rating model is explicit ALS with rank 10, regularisation 0.1 and ten
 sweeps, fitted on every rating row with a non-null rating (or on the
 training side of a seeded 80/20 split for evaluation).  The service fits
-once per session and answers whole request tables in one job each:
+once per state of the ratings and answers whole request tables in one job each:
 
 * top movies for a user (with titles; the catalogue may lack a movie, so
   ranks keep their positions and gaps),
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.prepare import conform, enrich, with_keys_in
 from quarry.operators.recommend import Recommender, fit_recommender, rmse, split_column
+from quarry.plans.reuse import once
 from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
@@ -58,16 +59,6 @@ MOVIE_ATTRIBUTES = [
     "rt_audience_score", "rt_picture_url",
 ]
 
-_cache: dict[tuple, object] = {}
-
-
-def _memo(spark: SparkSession, root: str, name: str, build):
-    key = (spark.sparkContext.applicationId, root, name)
-    if key not in _cache:
-        _cache[key] = build()
-    return _cache[key]
-
-
 def ratings(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "ratings")
 
@@ -108,7 +99,7 @@ def _holdout(spark: SparkSession, root: str):
         model = fit_recommender(train, "user_id", "movie_id", "rating", seed=SEED)
         return tagged, model.save(work_dir(spark, "holdout_model"))
 
-    return _memo(spark, root, "holdout", build)
+    return once(spark, root, ["ratings"], "holdout", build)
 
 
 def score_holdout(spark: SparkSession, root: str) -> DataFrame:
@@ -148,13 +139,13 @@ def _service(spark: SparkSession, root: str) -> Recommender:
         fitted = fit_recommender(ratings(spark, root), "user_id", "movie_id", "rating", seed=SEED)
         return fitted.save(work_dir(spark, "recommender_model"))
 
-    return _memo(spark, root, "service", build)
+    return once(spark, root, ["ratings"], "service", build)
 
 
 def _catalogue_service(spark: SparkSession, root: str) -> Recommender:
     """The service model restricted to movies in the catalogue."""
-    return _memo(
-        spark, root, "catalogue_service",
+    return once(
+        spark, root, ["ratings", "movies"], "catalogue_service",
         lambda: _service(spark, root).restricted_to(movies(spark, root), work_dir(spark, "recommender_catalogue_model")),
     )
 

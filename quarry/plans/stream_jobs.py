@@ -8,9 +8,9 @@ stored batch, and records are looked up by batch and report number.
 
 Each query is a function ``(spark, root)``; the topic read is the message
 table ``<root>/crime_messages.parquet``, replayed through the file stream
-source in Kafka's row shape.  Stream runs keep their checkpoints and stores
-under the session's checkpoint folder and are shared by the queries of one
-session.
+source in Kafka's row shape.  Each job keeps its progress and its store under
+``spark.checkpoint.dir``; started again, also in another session, it goes on
+where it stopped.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from quarry.operators.clustering import cluster_centers, cluster_groups
 from quarry.plans.clustering_jobs import clean_crime_points
-from quarry.session import cut_lineage, work_dir
+from quarry.plans.reuse import once
+from quarry.session import cut_lineage, job_dir, work_dir
 from quarry.sources.tables import read_table, table_path
 from quarry.streaming import batches as S
 from quarry.streaming.topic import publish, single_file_glob, to_messages
@@ -46,19 +47,12 @@ SCANNED_BATCHES = [1, 2, 3, 4]
 K = 7
 SEED = 1
 
-_runs: dict[tuple, object] = {}
-
-
-def _memo(spark: SparkSession, root: str, name: str, build):
-    key = (spark.sparkContext.applicationId, root, name)
-    if key not in _runs:
-        _runs[key] = build()
-    return _runs[key]
-
-
-def topic_source(root: str) -> tuple[str, dict[str, str]]:
-    """The (format, options) of the crime-point topic stored under ``root``."""
-    return "parquet", {"path": single_file_glob(table_path(root, "crime_messages"))}
+def topic_source(spark: SparkSession, root: str) -> tuple[str, dict[str, str]]:
+    """The (format, options) of the crime-point topic stored under ``root``, a file or a folder of files."""
+    path = table_path(root, "crime_messages")
+    first = spark.read.format("binaryFile").load(path).select("path").take(1)
+    single = first and first[0]["path"].endswith("crime_messages.parquet")
+    return "parquet", {"path": single_file_glob(path) if single else path}
 
 
 def stream_publish(spark: SparkSession, root: str) -> DataFrame:
@@ -77,29 +71,28 @@ def stream_publish(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _ingested(spark: SparkSession, root: str) -> S.BatchStore:
-    def build():
-        store = S.BatchStore(work_dir(spark, "stream_ingest"))
-        fmt, options = topic_source(root)
-        S.run_ingest(spark, fmt, options, store)
-        return store
+def topic_store(spark: SparkSession, root: str, name: str) -> S.BatchStore:
+    """The store in which job ``name`` keeps its progress over the topic, in this session and later ones.
+
+    A topic that is a folder grows by new files.  One that is a single file can
+    only be replaced, and then is another topic.
+    """
+    path = table_path(root, "crime_messages")
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime").take(2)
+    single = len(files) == 1 and files[0]["path"].endswith("crime_messages.parquet")
+    return S.BatchStore(job_dir(spark, name, path, repr(tuple(files[0])) if single else "folder"))
 
-    return _memo(spark, root, "ingest", build)
 
+def _ingested(spark: SparkSession, root: str) -> S.BatchStore:
+    store = topic_store(spark, root, "stream_ingest")
+    S.run_ingest(spark, *topic_source(spark, root), store)
+    return store
 
-def _batched(spark: SparkSession, root: str, max_batches: int | None) -> S.BatchStore:
-    def build():
-        store = S.BatchStore(work_dir(spark, "stream_batches" if max_batches is None else "stream_bounded"))
-        fmt, options = topic_source(root)
-        partitions = None
-        if max_batches is not None:
-            # A replayed topic reports no partition list; read it from the messages.
-            messages = read_table(spark, root, "crime_messages").select("partition").distinct()
-            partitions = [r[0] for r in messages.collect()]
-        S.run_batching(spark, fmt, options, store, BATCH_SIZE, max_batches, partitions)
-        return store
 
-    return _memo(spark, root, f"batches-{max_batches}", build)
+def _batched(spark: SparkSession, root: str, max_batches: int | None) -> S.BatchStore:
+    store = topic_store(spark, root, "stream_batches" if max_batches is None else f"stream_batches_{max_batches}")
+    S.run_batching(spark, *topic_source(spark, root), store, BATCH_SIZE, max_batches)
+    return store
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -123,11 +116,7 @@ def scan_batches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_bounded(spark: SparkSession, root: str) -> DataFrame:
-    """Only the first three count batches of each partition, as a bounded consumer keeps them.
-
-    The consumer stops as soon as every topic partition has stored its three
-    full batches, or when the topic is drained.
-    """
+    """Only the first three count batches of each partition, as a bounded consumer keeps them."""
     return S.read_batches(spark, _batched(spark, root, KEPT_BATCHES))
 
 
@@ -145,7 +134,7 @@ def stream_to_clusters(spark: SparkSession, root: str) -> DataFrame:
     def build():
         return cut_lineage(_clustered(S.read_batches(spark, _batched(spark, root, KEPT_BATCHES))), "stream_clusters")
 
-    return _memo(spark, root, "stream_clusters", build)
+    return once(spark, root, ["crime_messages"], "stream_clusters", build)
 
 
 def cluster_per_batch(spark: SparkSession, root: str) -> DataFrame:

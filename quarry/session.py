@@ -9,6 +9,7 @@ runs in local mode, as in tests and single-machine runs.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -43,6 +44,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The folder in which job ``name`` keeps its progress over ``inputs``, the same in every session.
+
+    Only ``spark.checkpoint.dir`` outlives a session; without it the folder is
+    the session's own.
+    """
+    base = spark.sparkContext.getConf().get(CHECKPOINT_CONF, None) or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/quarry/{name}-{hashlib.md5(repr(inputs).encode()).hexdigest()[:16]}"
+
+
 def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and return a plan reading it.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.sources.schemas import TABLE_SCHEMAS
@@ -26,6 +27,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+def table_files(spark: SparkSession, root: str, name: str) -> list[tuple]:
+    """Number, total size, latest time and path hash of a table's files; reads none of them."""
+    files = spark.read.format("binaryFile").load(table_path(root, name))
+    summary = files.agg(
+        F.count("*"),
+        F.sum("length"),
+        F.max("modificationTime"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")),
+    )
+    return [tuple(row) for row in summary.collect()]
+
+
 def read_delimited(
     spark: SparkSession,
     path: str,

@@ -2,31 +2,29 @@
 
 from quarry.streaming.batches import (
     BatchStore,
-    accepted,
     count_batches,
     decode,
     read_batches,
     read_quarantine,
     read_records,
-    rejected,
     run_batching,
     run_ingest,
+    store_batches,
 )
 from quarry.streaming.topic import publish, single_file_glob, subscribe, to_messages
 
 __all__ = [
     "BatchStore",
-    "accepted",
     "count_batches",
     "decode",
     "publish",
     "read_batches",
     "read_quarantine",
     "read_records",
-    "rejected",
     "run_batching",
     "run_ingest",
     "single_file_glob",
+    "store_batches",
     "subscribe",
     "to_messages",
 ]

@@ -1,294 +1,144 @@
-"""Decoding a point topic and cutting it into count batches stored per (partition, batch_no).
-
-Records are the messages that decode into a point; the others are written
-to a quarantine with their partition, offset and raw value.  Within each
-topic partition the records are numbered 0, 1, 2, ... in offset order and
-record ``n`` belongs to batch ``n // size + 1``.
-
-Numbering is a stateful streaming operator keyed by topic partition: the
-state is the number of records already seen in that partition and the last
-offset numbered, so the result does not depend on how the stream is cut
-into micro-batches.  A partition's messages must arrive in offset order
-across micro-batches, as Kafka delivers them (within a micro-batch they are
-sorted); an offset at or below the last one numbered stops the job with an
-error instead of numbering it wrongly.  The work per
-key and micro-batch is bounded by the source's rate limit
-(``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
-
-Batches land in an exactly-once file sink partitioned by
-``(partition, batch_no)``; its commit log and the query's checkpoint let a
-stopped job restart where it left off without losing or repeating records.
+"""Storing a point topic's messages, and cutting them into count batches per topic partition.
+
+A streaming query decodes every message once and writes it to an exactly-once
+file sink: as a record if it holds a point, else with its raw value, as
+quarantine.  Its checkpoint lets a stopped job go on where it left off.
+
+The records of a topic partition are numbered 0, 1, 2, ... in offset order, and
+record ``n`` belongs to batch ``n // size + 1``.  They are numbered from the store
+once the topic is drained, so neither the size of micro-batches nor the way
+offsets are dealt to files matters.  Numbers come from counts of offset ranges, so
+no task holds a whole topic partition.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.messages import parse_point_line, point_line
-from quarry.session import ship_by_value
 from quarry.streaming.topic import subscribe
 
 POINT_COLUMNS = ["partition", "offset", "dr_number", "lat", "lon"]
 RECORD_SCHEMA = "partition int, offset bigint, dr_number bigint, lat double, lon double"
 BATCH_SCHEMA = RECORD_SCHEMA + ", batch_no int"
-QUARANTINE_SCHEMA = "partition int, offset bigint, value binary"
+MESSAGE_SCHEMA = RECORD_SCHEMA + ", value binary, accepted boolean"
 BATCH_SIZE = 1000
-
-
-def decode(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded point (null when rejected)."""
-    lines = messages.select(
-        F.col("partition").cast("int").alias("partition"),
-        F.col("offset").cast("bigint").alias("offset"),
-        F.col("value"),
-        point_line(F.col("value")).alias("_line"),
-    )
-    # Two projections: the optimizer keeps the line as its own column rather
-    # than inlining it into each field it is parsed into.
-    return lines.select("partition", "offset", "value", parse_point_line(F.col("_line")).alias("point"))
-
-
-def accepted(decoded: DataFrame) -> DataFrame:
-    """The messages that decode into a point, as (partition, offset, dr_number, lat, lon)."""
-    # A filter on the point would be pushed below the decoding projection
-    # and decode every message a second time; exploding a zero- or
-    # one-element array keeps a single decode per message.
-    kept = F.when(F.col("point").isNotNull(), F.array("point")).otherwise(F.array_repeat("point", 0))
-    return decoded.select("partition", "offset", F.explode(kept).alias("_p")).select("partition", "offset", "_p.*")
-
-
-def rejected(decoded: DataFrame) -> DataFrame:
-    """The messages that do not decode, with partition, offset and raw value."""
-    return decoded.where(F.col("point").isNull()).select("partition", "offset", "value")
-
-
-def _numberer(size: int, max_batches: int | None):
-    def number(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterable[pd.DataFrame]:
-        seen, last = (int(state.get[0]), int(state.get[1])) if state.exists else (0, -1)
-        parts = [f for f in frames if not f.empty]
-        if not parts:
-            return
-        pdf = pd.concat(parts, ignore_index=True)
-        pdf = pdf.sort_values("offset", kind="mergesort").reset_index(drop=True)
-        if int(pdf["offset"].iloc[0]) <= last:
-            raise ValueError(
-                f"topic partition {key[0]} delivered offset {int(pdf['offset'].iloc[0])} after offset {last}; "
-                "count batches need each partition in offset order"
-            )
-        n = seen + np.arange(len(pdf), dtype=np.int64)
-        pdf["batch_no"] = (n // size + 1).astype(np.int32)
-        state.update((seen + len(pdf), int(pdf["offset"].iloc[-1])))
-        if max_batches is not None:
-            pdf = pdf[pdf["batch_no"] <= max_batches]
-        if not pdf.empty:
-            yield pdf[[*POINT_COLUMNS, "batch_no"]]
-
-    return number
-
-
-def count_batches(records: DataFrame, size: int = BATCH_SIZE, max_batches: int | None = None) -> DataFrame:
-    """Add ``batch_no`` to a stream of records: per partition, offset order, ``size`` per batch.
-
-    With ``max_batches`` only the first that many batches of each partition
-    are emitted; later records are still counted, never emitted.
-    """
-    ship_by_value(__name__)
-    numbered = records.groupBy("partition").applyInPandasWithState(
-        _numberer(size, max_batches),
-        outputStructType=BATCH_SCHEMA,
-        stateStructType="seen long, last_offset long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    # The operator emits Arrow-backed rows; a computed projection turns them
-    # into the unsafe rows a partitioned file sink's sort requires.
-    return numbered.withColumn("batch_no", F.coalesce(F.col("batch_no"), F.lit(0)))
+#: Offsets numbered together in one task.
+RANGE = 100_000
 
 
 @dataclass
 class BatchStore:
-    """Where a batching job keeps its batches, quarantine and checkpoints."""
+    """Where a job keeps a topic's messages, its batches and its progress."""
 
     root: str
 
     @property
-    def batches(self) -> str:
-        return f"{self.root}/batches"
+    def messages(self) -> str:
+        return f"{self.root}/messages"
 
     @property
-    def records(self) -> str:
-        return f"{self.root}/records"
+    def batches(self) -> str:
+        return f"{self.root}/batches"
 
     @property
-    def quarantine(self) -> str:
-        return f"{self.root}/quarantine"
+    def checkpoint(self) -> str:
+        return f"{self.root}/_checkpoint"
 
-    def checkpoint(self, name: str) -> str:
-        return f"{self.root}/_checkpoints/{name}"
 
+def decode(messages: DataFrame) -> DataFrame:
+    """Messages as (partition, offset, dr_number, lat, lon, value, accepted).
 
-def run_batching(
-    spark: SparkSession,
-    fmt: str,
-    options: Mapping[str, str],
-    store: BatchStore,
-    size: int = BATCH_SIZE,
-    max_batches: int | None = None,
-    partitions: Sequence[int] | None = None,
-) -> None:
-    """Consume the topic into the store, then stop.
-
-    Two queries share the topic: one stores the count batches, partitioned
-    by (partition, batch_no); one quarantines rejected messages.  Both keep
-    their progress in checkpoints under the store, so running this again
-    after a stop, or after more messages arrive, continues where it left
-    off.
-
-    Without ``max_batches`` everything available is consumed.  With it, the
-    job finishes as soon as every topic partition has stored its
-    ``max_batches`` full batches, or when the topic is drained.  The
-    partitions are taken from Kafka's progress reports, or from
-    ``partitions`` for other sources; without either, the topic is drained.
+    ``value`` is kept only of messages that do not hold a point.
     """
-    decoded = decode(subscribe(spark, fmt, options))
-    batched = count_batches(accepted(decoded), size, max_batches)
-    q1 = (
-        batched.writeStream.format("parquet")
-        .option("path", store.batches)
-        .option("checkpointLocation", store.checkpoint("batches"))
-        .partitionBy("partition", "batch_no")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
+    lines = messages.select(
+        F.col("partition").cast("int").alias("partition"),
+        F.col("offset").cast("bigint").alias("offset"),
+        "value",
+        point_line(F.col("value")).alias("line"),
     )
-    q2 = (
-        rejected(decode(subscribe(spark, fmt, options)))
+    points = lines.select("partition", "offset", "value", parse_point_line(F.col("line")).alias("point"))
+    accepted = F.col("point").isNotNull()
+    return points.select("partition", "offset", "point.*", F.when(~accepted, F.col("value")).alias("value"), accepted.alias("accepted"))
+
+
+def run_ingest(spark: SparkSession, fmt: str, options: Mapping[str, str], store: BatchStore) -> None:
+    """Store everything available on the topic that isn't stored yet."""
+    query = (
+        decode(subscribe(spark, fmt, options))
         .writeStream.format("parquet")
-        .option("path", store.quarantine)
-        .option("checkpointLocation", store.checkpoint("quarantine"))
+        .option("path", store.messages)
+        .option("checkpointLocation", store.checkpoint)
+        .partitionBy("accepted")
         .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
-    if max_batches is not None:
-        _stop_when_full(spark, q1, store, max_batches * size, partitions)
-        _stop_when_caught_up(q2, _end_offsets(q1))
-    q1.awaitTermination()
-    q2.awaitTermination()
-
-
-def _end_offsets(query: StreamingQuery) -> dict | None:
-    progress = query.lastProgress
-    if progress is None:
-        return None
-    sources = json.loads(progress.json).get("sources") or []
-    if not sources:
-        return None
-    end = sources[0].get("endOffset")
-    return json.loads(end) if isinstance(end, str) else end
-
-
-def _topic_partitions(end: dict | None) -> list[int] | None:
-    """Partition numbers from Kafka end offsets, shaped {topic: {partition: offset}}."""
-    if not end or not all(isinstance(v, dict) for v in end.values()):
-        return None
-    return sorted({int(p) for parts in end.values() for p in parts})
-
-
-def _reached(position: dict | None, target: dict | None) -> bool:
-    """Whether a source position is at or past ``target`` (Kafka or file-source offsets)."""
-    if target is None:
-        return True
-    if position is None:
-        return False
-    if "logOffset" in target:
-        return position.get("logOffset", -1) >= target["logOffset"]
-    return all(
-        position.get(topic, {}).get(p, -1) >= offset for topic, parts in target.items() for p, offset in parts.items()
-    )
-
+    query.awaitTermination()
 
-def _stop_when_full(
-    spark: SparkSession, query: StreamingQuery, store: BatchStore, rows: int, partitions: Sequence[int] | None
-) -> None:
-    """Stop ``query`` once every partition has ``rows`` records committed to the store."""
-    seen_batch = None
-    while query.isActive and not query.awaitTermination(1.0):
-        progress = query.lastProgress
-        if progress is None or progress["batchId"] == seen_batch:
-            continue
-        seen_batch = progress["batchId"]
-        known = list(partitions) if partitions is not None else _topic_partitions(_end_offsets(query))
-        if not known:
-            continue
-        stored = {
-            r["partition"]: r["n"]
-            for r in read_batches(spark, store).groupBy("partition").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
-        if all(stored.get(p, 0) >= rows for p in known):
-            query.stop()
-
-
-def _stop_when_caught_up(query: StreamingQuery, target: dict | None) -> None:
-    """Stop ``query`` once its source has read at least as far as ``target``."""
-    if target is None:
-        return
-    while query.isActive and not query.awaitTermination(1.0):
-        if _reached(_end_offsets(query), target):
-            query.stop()
 
+def _messages(spark: SparkSession, store: BatchStore, accepted: bool) -> DataFrame:
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages).where(F.col("accepted") == accepted)
 
-def read_batches(spark: SparkSession, store: BatchStore, batches: Sequence[int] | None = None) -> DataFrame:
-    """Stored batch rows, optionally only the given batch numbers; missing batches are skipped.
 
-    Reads through the sink's commit log, so files of an interrupted attempt
-    are never seen, and prunes folders by batch number.
-    """
-    df = spark.read.schema(BATCH_SCHEMA).parquet(store.batches)
-    if batches is not None:
-        df = df.where(F.col("batch_no").isin(list(batches)))
-    return df.select(*POINT_COLUMNS, "batch_no")
+def read_records(spark: SparkSession, store: BatchStore) -> DataFrame:
+    return _messages(spark, store, True).select(*POINT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, store: BatchStore) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(store.quarantine)
+    return _messages(spark, store, False).select("partition", "offset", "value")
 
 
-def run_ingest(spark: SparkSession, fmt: str, options: Mapping[str, str], store: BatchStore) -> None:
-    """Consume everything available on the topic: decoded records to the store, rejects to quarantine.
+def count_batches(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
+    """Add ``batch_no``: per partition, in offset order, ``size`` records a batch."""
+    ranged = records.withColumn("range", F.floor(F.col("offset") / RANGE))
+    earlier = Window.partitionBy("partition").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy("partition", "range").agg(F.count("*").alias("records"))
+    before = counts.select("partition", "range", F.coalesce(F.sum("records").over(earlier), F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("partition", "range").orderBy("offset")) - 1
+    numbered = ranged.join(before, ["partition", "range"]).withColumn("number", F.col("before") + place)
+    return numbered.select(*POINT_COLUMNS, (F.floor(F.col("number") / size) + 1).cast("int").alias("batch_no"))
 
-    Progress lives in checkpoints under the store, so a stopped run resumes
-    without losing or repeating a message.
+
+def store_batches(spark: SparkSession, store: BatchStore, size: int = BATCH_SIZE, max_batches: int | None = None) -> None:
+    """Write the records' batches, each to a folder of its own, unless they are stored already.
+
+    Run again after a stop or after more messages came, it adds what is missing.  A
+    message that arrives after later offsets of its partition were stored would
+    shift their numbers, and is an error.
     """
-    decoded = decode(subscribe(spark, fmt, options))
-    q1 = (
-        accepted(decoded).writeStream.format("parquet")
-        .option("path", store.records)
-        .option("checkpointLocation", store.checkpoint("records"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        rejected(decode(subscribe(spark, fmt, options))).writeStream.format("parquet")
-        .option("path", store.quarantine)
-        .option("checkpointLocation", store.checkpoint("quarantine"))
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q1.awaitTermination()
-    q2.awaitTermination()
+    numbered = count_batches(read_records(spark, store), size)
+    if max_batches is not None:
+        numbered = numbered.where(F.col("batch_no") <= max_batches)
+    numbered.limit(0).write.partitionBy("partition", "batch_no").mode("append").parquet(store.batches)  # so that it exists
+    stored = read_batches(spark, store).select("partition", "offset", F.col("batch_no").alias("stored_no"))
+    compared = numbered.join(stored, ["partition", "offset"], "full")
+    if not compared.where("stored_no is not null and not stored_no <=> batch_no").isEmpty():
+        raise ValueError("messages arrived after later offsets of their partition had been cut into batches")
+    new = compared.where("stored_no is null").drop("stored_no")
+    new.repartition("partition", "batch_no").write.partitionBy("partition", "batch_no").mode("append").parquet(store.batches)
 
 
-def read_records(spark: SparkSession, store: BatchStore) -> DataFrame:
-    return spark.read.schema(RECORD_SCHEMA).parquet(store.records)
+def run_batching(
+    spark: SparkSession,
+    fmt: str,
+    options: Mapping[str, str],
+    store: BatchStore,
+    size: int = BATCH_SIZE,
+    max_batches: int | None = None,
+) -> None:
+    """Store what is available on the topic, and its batches; only the first ``max_batches`` if given."""
+    run_ingest(spark, fmt, options, store)
+    store_batches(spark, store, size, max_batches)
+
+
+def read_batches(spark: SparkSession, store: BatchStore, batches: Sequence[int] | None = None) -> DataFrame:
+    """Stored batch rows, optionally only the given batch numbers; missing batches are skipped."""
+    df = spark.read.schema(BATCH_SCHEMA).parquet(store.batches)
+    if batches is not None:
+        df = df.where(F.col("batch_no").isin(list(batches)))
+    return df.select(*POINT_COLUMNS, "batch_no")

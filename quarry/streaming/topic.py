@@ -76,8 +76,7 @@ def publish(messages: DataFrame, fmt: str, options: Mapping[str, str], topic: st
 
 
 # Default rate limits: a micro-batch reads at most this many messages (Kafka,
-# split across partitions) or files (file topics), which bounds what any
-# per-partition step holds at once.
+# split across partitions) or files (file topics), so that progress is kept often.
 MAX_OFFSETS_PER_TRIGGER = "2000000"
 MAX_FILES_PER_TRIGGER = "64"
 

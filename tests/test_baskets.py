@@ -7,7 +7,7 @@ import math
 import random
 
 import pytest
-from conftest import assert_same_rows, duck_for
+from oracle_compare import assert_same_rows, duck_for
 
 from quarry.operators import baskets as B
 from quarry.plans import basket_jobs as bj
@@ -77,14 +77,6 @@ def test_completion_of_new_carts(spark):
     assert got == {"p1": ["b", "c"], "p2": ["a"], "p3": [], "p4": [], "p5": [], "p6": [], "p7": ["b", "c"]}
 
 
-def test_completion_without_broadcast_matches(spark):
-    basket_df = _basket_df(spark, [["a", "b"], ["a", "b", "c"], ["a", "c"], ["b"], ["a", "b", "c"]])
-    rules = B.mine(basket_df, 0.4).rules(0.1)
-    wide = {r.id: r.prediction for r in B.complete(basket_df, rules, "id").collect()}
-    shuffled = {r.id: r.prediction for r in B.complete(basket_df, rules, "id", broadcast_limit=0).collect()}
-    assert wide == shuffled
-
-
 def _brute_itemsets(baskets, min_freq):
     items = sorted({i for b in baskets for i in b})
     found = {}
@@ -147,6 +139,11 @@ def test_completion_against_brute_force(spark):
     expected = {
         str(i): sorted({y for x, y in rule_list if x <= set(b)} - set(b)) for i, b in enumerate(baskets)
     }
-    for limit in (B.BROADCAST_RULE_ITEMS, 0):
-        got = {r.id: r.prediction for r in B.complete(basket_df, rules, "id", broadcast_limit=limit).collect()}
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    for limit in (threshold, "-1"):  # with broadcast rules, and with shuffled ones
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        try:
+            got = {r.id: r.prediction for r in B.complete(basket_df, rules, "id").collect()}
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         assert got == expected

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import assert_same_rows, duck_for
+from oracle_compare import assert_same_rows, duck_for
 
 from quarry.operators import clustering as C
 from quarry.plans import clustering_jobs as cj

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from conftest import assert_same_rows, duck_for
+from oracle_compare import assert_same_rows, duck_for
 
 from quarry.plans.inputs import INPUT_ROW_COUNTS_SQL, input_row_counts
 

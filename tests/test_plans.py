@@ -30,12 +30,3 @@ def test_completion_shuffles_the_baskets_once(spark, sf001):
     fresh = [line for line in lines if "ReusedExchange" not in line]
     assert len(fresh) == 1  # the second branch reads the same shuffle output
     assert "BroadcastHashJoin" in plan
-
-
-def test_messages_are_decoded_once(spark, sf001):
-    from quarry.sources.tables import read_table
-    from quarry.streaming import batches as S
-
-    df = S.accepted(S.decode(read_table(spark, sf001, "crime_messages")))
-    plan = _final_plan(df)
-    assert len([line for line in plan.splitlines() if "from_json" in line]) == 1

@@ -7,7 +7,7 @@ import json
 import numpy as np
 from pyspark.sql import functions as F
 import pytest
-from conftest import assert_same_rows, duck_for
+from oracle_compare import assert_same_rows, duck_for
 
 from quarry.operators.recommend import rmse
 from quarry.plans import recommender_jobs as rj

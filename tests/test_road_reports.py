@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 
 import pytest
-from conftest import assert_same_rows, duck_for
+from oracle_compare import assert_same_rows, duck_for
 
 from quarry.functions.dates import month_day_year
 from quarry.operators.reports import count_by

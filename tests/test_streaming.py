@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
+import subprocess
+import sys
 import tempfile
-import time
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from conftest import assert_same_rows, duck_for
+from oracle_compare import assert_same_rows, duck_for
 from pyspark.sql import functions as F
 
 from quarry.functions.messages import decode_point, encode_point_line
 from quarry.plans import stream_jobs as sj
+from quarry.sources.schemas import TOPIC_MESSAGES
 from quarry.streaming import batches as S
 
 
@@ -29,33 +33,22 @@ def test_stream_queries_match_sql(spark, sf001, odd, query, sql):
     assert_same_rows(query(spark, odd), duck_for(odd), sql)
 
 
-def test_small_batches_and_bound(spark):
-    rows = [(0, i, 100 + i, 1.0, 2.0) for i in range(8)]
-    df = spark.createDataFrame(rows, S.RECORD_SCHEMA)
-    # A static frame cannot carry stream state, so number it the way the stream does: by offset.
-    folder = tempfile.mkdtemp(prefix="quarry-topic-")
-    msgs = df.select(
-        F.lit("t").alias("topic"), "partition", "offset", F.lit(None).cast("binary").alias("key"),
-        encode_point_line(F.col("dr_number"), F.col("lat"), F.col("lon")).cast("binary").alias("value"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"),
-    )
-    msgs.write.parquet(f"{folder}/topic")
-    for bound, expected in [(None, [1, 1, 1, 2, 2, 2, 3, 3]), (2, [1, 1, 1, 2, 2, 2])]:
-        store = S.BatchStore(tempfile.mkdtemp(prefix="quarry-store-"))
-        S.run_batching(spark, "parquet", {"path": f"{folder}/topic"}, store, size=3, max_batches=bound)
-        got = [r.batch_no for r in S.read_batches(spark, store).orderBy("offset").collect()]
-        assert got == expected
+def test_batches_follow_offsets_over_ranges_and_partitions(spark):
+    rows = [(p, o * S.RANGE // 3, 100 + o, 1.0, 2.0) for p in (0, 1) for o in range(8 - p)]
+    got = S.count_batches(spark.createDataFrame(rows, S.RECORD_SCHEMA), size=3).orderBy("partition", "offset")
+    assert [r.batch_no for r in got.collect()] == [1, 1, 1, 2, 2, 2, 3, 3] + [1, 1, 1, 2, 2, 2, 3]
 
 
 def test_decode_rejects_malformed_messages(spark):
     # Message values made up for the test: good lines, the header, and broken ones.
     values = [b'"7,34.05,-118.25\\n"', b'"8,,\\n"', b'"9,-75,41\\n"', b'"dr_number,lat,lon\\n"', b"not json",
               b'{"dr_number": null}', b'"12', b'"a,b,c\\n"', b'"1,2\\n"', b'"1,2,3,4\\n"', b"5", b'"\xff\\n"',
-              b'"99999999999999999999,1,2\\n"', b'"10,1e5,2\\n"']
+              b'"99999999999999999999,1,2\\n"', b'"10,1e5,2\\n"', b'"7,1,2\\r\\n"', b'"7,1,2\\r"', b'"7,1,2\\n\\n"',
+              b'"7,1,2"] "x"', b'"7,1,2", "x"', b'"7,1,2" x']
     df = spark.createDataFrame([(v,) for v in values], "value binary")
     got = [r[0] for r in df.select(decode_point(F.col("value"))).collect()]
     assert [tuple(p) if p else None for p in got] == [
-        (7, 34.05, -118.25), (8, None, None), (9, -75.0, 41.0)] + [None] * 11
+        (7, 34.05, -118.25), (8, None, None), (9, -75.0, 41.0)] + [None] * 17
 
 
 def test_publish_round_trip(spark, sf001):
@@ -74,53 +67,73 @@ def test_publish_round_trip(spark, sf001):
     assert keys == sorted(keys)
 
 
-def _write_topic_files(src: str, folder: str, pieces: int) -> list[str]:
-    table = pq.read_table(src).sort_by([("partition", "ascending"), ("offset", "ascending")])
-    n = table.num_rows
-    paths = []
-    for i in range(pieces):
-        part = table.slice(i * n // pieces, (i + 1) * n // pieces - i * n // pieces)
-        path = os.path.join(folder, f"part-{i:03d}.parquet")
-        pq.write_table(part, path)
-        os.utime(path, (time.time() + i, time.time() + i))
-        paths.append(path)
+def _topic_in_files(src: str, folder: str, pieces: int) -> list[str]:
+    """The topic dealt to files row by row, so that every file holds offsets from everywhere."""
+    os.makedirs(folder)
+    table = pq.read_table(src)
+    paths = [os.path.join(folder, f"part-{i:03d}.parquet") for i in range(pieces)]
+    for i, path in enumerate(paths):
+        pq.write_table(table.take(np.arange(i, table.num_rows, pieces)), path)
     return paths
 
 
-def test_restarts_and_micro_batch_sizes_do_not_change_the_store(spark, sf001):
-    src = os.path.join(sf001, "crime_messages.parquet")
-    staging = tempfile.mkdtemp(prefix="quarry-staging-")
-    files = _write_topic_files(src, staging, 5)
-    expected = duck_for(sf001)
-    once = S.BatchStore(tempfile.mkdtemp(prefix="quarry-once-"))
-    S.run_batching(spark, "parquet", {"path": staging}, once, size=1000)
-    assert_same_rows(S.read_batches(spark, once), expected, sj.STREAM_COUNT_BATCHES_SQL)
-
-    growing = tempfile.mkdtemp(prefix="quarry-growing-")
-    store = S.BatchStore(tempfile.mkdtemp(prefix="quarry-restarts-"))
-    for upto in (1, 3, 5):
-        for path in files[:upto]:
-            target = os.path.join(growing, os.path.basename(path))
-            if not os.path.exists(target):
-                os.link(path, target)
-        # Each call is a fresh start from the checkpoint, as after a stop.
-        S.run_batching(spark, "parquet", {"path": growing, "maxFilesPerTrigger": "1"}, store, size=1000)
-    assert_same_rows(S.read_batches(spark, store), expected, sj.STREAM_COUNT_BATCHES_SQL)
-    S.run_batching(spark, "parquet", {"path": growing}, store, size=1000)  # nothing new: nothing added
-    assert S.read_batches(spark, store).count() == S.read_batches(spark, once).count()
-    quarantined = S.read_quarantine(spark, store).count()
-    total = pq.ParquetFile(src).metadata.num_rows
-    assert quarantined + S.read_batches(spark, store).count() == total
+@pytest.mark.parametrize("files_at_once", ["7", "1000"])
+def test_file_layout_and_micro_batches_do_not_change_the_batches(spark, sf001, tmp_path, files_at_once):
+    _topic_in_files(os.path.join(sf001, "crime_messages.parquet"), f"{tmp_path}/topic", 100)
+    store = S.BatchStore(f"{tmp_path}/store")
+    options = {"path": f"{tmp_path}/topic", "maxFilesPerTrigger": files_at_once}
+    for _ in range(2):  # the second run finds nothing new
+        S.run_batching(spark, "parquet", options, store)
+        assert_same_rows(S.read_batches(spark, store), duck_for(sf001), sj.STREAM_COUNT_BATCHES_SQL)
+    total = pq.ParquetFile(os.path.join(sf001, "crime_messages.parquet")).metadata.num_rows
+    assert S.read_quarantine(spark, store).count() + S.read_records(spark, store).count() == total
+
+
+def test_a_growing_topic_is_taken_up_where_it_was_left(spark, sf001, tmp_path):
+    table = pq.read_table(os.path.join(sf001, "crime_messages.parquet")).sort_by("offset")
+    os.makedirs(f"{tmp_path}/crime_messages.parquet")
+    job = (
+        "import sys; from pyspark.sql import SparkSession; from quarry.plans.stream_jobs import stream_batch_sink; "
+        "spark = SparkSession.builder.master('local[2]').config('spark.ui.enabled', False)"
+        ".config('spark.checkpoint.dir', sys.argv[2]).getOrCreate(); print(stream_batch_sink(spark, sys.argv[1]).count())"
+    )
+    stored = []
+    for i, part in enumerate((table.slice(0, 1500), table.slice(1500))):
+        pq.write_table(part, f"{tmp_path}/crime_messages.parquet/part-{i}.parquet")
+        run = subprocess.run(  # a process of its own, as after a stop
+            [sys.executable, "-c", job, str(tmp_path), f"{tmp_path}/progress"], capture_output=True, text=True, check=True
+        )
+        stored.append(int(run.stdout.split()[-1]))
+    [progress] = glob.glob(f"{tmp_path}/progress/quarry/stream_batches-*")
+    assert len(glob.glob(f"{progress}/_checkpoint/commits/[0-9]")) == 2
+    batches = S.read_batches(spark, S.BatchStore(progress))
+    assert 0 < stored[0] < stored[1] == batches.count()
+    assert_same_rows(batches, duck_for(sf001), sj.STREAM_COUNT_BATCHES_SQL)
+
+
+def test_a_message_behind_stored_batches_is_an_error(spark, tmp_path):
+    def deliver(offsets):
+        rows = [("t", 0, o, None, f'"{o},1,2\\n"'.encode(), None, 0) for o in offsets]
+        spark.createDataFrame(rows, TOPIC_MESSAGES).write.mode("append").parquet(f"{tmp_path}/topic")
+        S.run_batching(spark, "parquet", {"path": f"{tmp_path}/topic"}, S.BatchStore(f"{tmp_path}/store"), size=2)
+
+    deliver([1, 2, 3])
+    with pytest.raises(ValueError, match="after later offsets"):
+        deliver([0])
+
+
+def test_replacing_a_single_file_topic_changes_the_result(spark, sf001, odd, tmp_path):
+    for root in (sf001, odd):
+        shutil.copy(f"{root}/crime_messages.parquet", f"{tmp_path}/crime_messages.parquet")
+        assert_same_rows(sj.stream_ingest(spark, str(tmp_path)), duck_for(root), sj.STREAM_INGEST_SQL)
 
 
 def test_batch_store_layout(spark, sf001):
-    sj.stream_batch_sink(spark, sf001).count()
-    store = sj._batched(spark, sf001, None)
-    folders = sorted(d for d in os.listdir(store.batches.replace("file:", "")) if d.startswith("partition="))
+    store = sj._batched(spark, sf001, None).batches.replace("file:", "")
+    folders = [d for d in os.listdir(store) if d.startswith("partition=")]
     assert folders
-    for f in folders:
-        inner = os.listdir(os.path.join(store.batches.replace("file:", ""), f))
-        assert all(x.startswith("batch_no=") for x in inner)
+    for folder in folders:
+        assert all(x.startswith("batch_no=") for x in os.listdir(os.path.join(store, folder)))
 
 
 def _assert_batch_fixed_points(labels):
@@ -157,19 +170,6 @@ def test_cluster_lookup_matches_a_join(spark, sf001):
     assert set(r.lookup_id for r in got.collect()) == set(expected.lookup_id)
 
 
-def test_out_of_order_partition_fails_loudly(spark, sf001):
-    src = os.path.join(sf001, "crime_messages.parquet")
-    staging = tempfile.mkdtemp(prefix="quarry-staging-")
-    files = _write_topic_files(src, staging, 2)
-    # Give the later offsets the earlier modification time, so they are read first.
-    now = time.time()
-    os.utime(files[1], (now - 100, now - 100))
-    os.utime(files[0], (now, now))
-    store = S.BatchStore(tempfile.mkdtemp(prefix="quarry-disorder-"))
-    with pytest.raises(Exception, match="offset order"):
-        S.run_batching(spark, "parquet", {"path": staging, "maxFilesPerTrigger": "1"}, store, size=1000)
-
-
 def test_per_batch_clusters_on_odd_rows(spark, odd):
     _assert_batch_fixed_points(sj.cluster_per_batch(spark, odd).toPandas())
     lookups = sj.cluster_lookup(spark, odd).toPandas()
@@ -196,24 +196,6 @@ def test_encode_decode_round_trip_property(spark):
     check()
 
 
-def test_bounded_run_stops_once_partitions_are_full(spark, sf001):
-    src = os.path.join(sf001, "crime_messages.parquet")
-    staging = tempfile.mkdtemp(prefix="quarry-staging-")
-    _write_topic_files(src, staging, 10)
-    full = S.BatchStore(tempfile.mkdtemp(prefix="quarry-full-"))
-    S.run_batching(spark, "parquet", {"path": staging}, full, size=300)
-    expected = S.read_batches(spark, full, [1, 2])
-    bounded = S.BatchStore(tempfile.mkdtemp(prefix="quarry-bounded-"))
-    S.run_batching(spark, "parquet", {"path": staging, "maxFilesPerTrigger": "1"}, bounded, size=300,
-                   max_batches=2, partitions=[0])
-    got = S.read_batches(spark, bounded)
-    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
-    planned = [f for f in os.listdir(os.path.join(bounded.checkpoint("batches"), "offsets")) if f.isdigit()]
-    assert len(planned) < 10  # stopped before reading every file
-    # The quarantine read at least as far as the batches did.
-    assert S.read_quarantine(spark, bounded).count() >= 1
-
-
 def test_published_topic_streams_back_to_the_points(spark, sf001):
     from pyspark.sql import functions as F
 
