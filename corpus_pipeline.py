@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, language_id, packing, simhash
 from quarry.llm.jobs import mixed_documents, tokenizer_file
+from quarry.llm.sizes import broadcast_if_small
 from quarry.session import cut_lineage, work_dir
 from quarry.sources.tables import read_table
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     """``docs`` without the ids in ``dropped``; further columns of both may share names."""
-    gone = dropped.select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+    gone = cut_lineage(dropped.select(F.col("doc_id").alias("gone_id")), "dropped")
+    return docs.join(broadcast_if_small(gone), docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

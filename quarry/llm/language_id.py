@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.sizes import text_batches
+
 DIMENSIONS = 1024
 SEED = 7
 UNDETERMINED = "und"
@@ -91,7 +93,7 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
         if total:
             yield pd.DataFrame({"language": list(total), "profile": [np.rint(v).astype(np.int64) for v in total.values()]})
 
-    rows = (
+    summed = (
         labelled.select(F.col(language_column).alias("language"), F.col(text_column).alias("text"))
         .dropna()
         .mapInPandas(sums, "language string, profile array<long>")
@@ -100,9 +102,9 @@ def learn(labelled: DataFrame, text_column: str = "text", language_column: str =
         .agg(F.sum("col").alias("value"))
         .groupBy("language")
         .agg(F.sort_array(F.collect_list(F.struct("pos", "value"))).getField("value").alias("profile"))
-        .orderBy("language")
-        .collect()
     )
+    with text_batches(labelled.sparkSession):
+        rows = summed.orderBy("language").collect()
     found = {row["language"]: np.array(row["profile"], np.float32) for row in rows}
     return {language: v / np.linalg.norm(v) for language, v in found.items() if v.any()}
 

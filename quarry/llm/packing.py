@@ -21,6 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.sizes import text_batches
 from quarry.session import cut_lineage
 
 SEQUENCE_TOKENS = 1024
@@ -41,7 +42,7 @@ class Encoder(dict):
     unsigned 32-bit numbers.
     """
 
-    def __init__(self, ranks_path: str, words: int = 500_000):
+    def __init__(self, ranks_path: str, words: int = 300_000):
         with open(ranks_path, "rb") as f:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
         self.bpe = tiktoken.Encoding(
@@ -129,7 +130,7 @@ def _windows(length: int):
                     ids.append(data[4 * done : 4 * (done + take)])
                     pieces.append((doc, done, take, offset, total))
                     filled, done = offset + take, done + take
-                if len(out) >= 2000:
+                if len(out) >= 1000:
                     yield flush()
         close()
         yield flush()
@@ -151,19 +152,21 @@ def pack(
     where.  A null or empty text is its separator alone; rows that repeat an id
     are packed one by one.  ``ranks_path`` must be readable on every executor.
     """
-    tokens = cut_lineage(tokenize(docs, ranks_path, id_column, text_column), "tokens")
+    with text_batches(docs.sparkSession):
+        tokens = cut_lineage(tokenize(docs, ranks_path, id_column, text_column), "tokens")
     totals = tokens.groupBy("task").agg(F.max(F.col("start") + F.octet_length("ids") / 4).cast("long").alias("tokens"))
     # One row per task of the first pass.
     before = totals.select(
         "task",
         F.coalesce(F.sum("tokens").over(Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"),
     )
-    windows = cut_lineage(
+    cut = (
         tokens.join(F.broadcast(before), "task")
         .select("doc_id", F.col("start") + F.col("before"), "ids")
-        .mapInArrow(_windows(length), f"sequence_id long, first long, tokens long, ids binary, pieces {PIECES}"),
-        "windows",
+        .mapInArrow(_windows(length), f"sequence_id long, first long, tokens long, ids binary, pieces {PIECES}")
     )
+    with text_batches(docs.sparkSession):
+        windows = cut_lineage(cut, "windows")
     whole = windows.where(F.col("tokens") == length).select("sequence_id", "ids", "pieces")
     parts = (
         windows.where(F.col("tokens") < length)

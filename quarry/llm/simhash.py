@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import components
+from quarry.llm.sizes import text_batches
 from quarry.session import cut_lineage
 
 SEED = 42
@@ -123,7 +124,8 @@ def near_duplicates(
     only distinct fingerprints are compared.  Null and empty texts have
     fingerprint 0 and link like any other.
     """
-    rows = cut_lineage(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
+    with text_batches(docs.sparkSession):
+        rows = cut_lineage(fingerprints(docs, id_column, text_column, shingle_words), "fingerprints")
     prints = cut_lineage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     groups = components(links(prints.select("fingerprint"), full_bucket))
     labelled = prints.join(groups, prints["fingerprint"] == groups["node"], "left").select(
