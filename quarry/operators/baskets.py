@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.arrays import sorted_set
@@ -33,12 +33,13 @@ def collect_items(lines: DataFrame, id_col: str, item_col: str, items: str = "it
     return lines.groupBy(id_col).agg(F.array_sort(F.collect_list(item_col)).alias(items))
 
 
-def baskets(lines: DataFrame, id_col: str, item_col: str, items: str = "items") -> DataFrame:
+def baskets(lines: DataFrame, id_col: str, item_col: str, items: str = "items", also: Sequence[Column] = ()) -> DataFrame:
     """One row per id with the set of its distinct non-null items, sorted by code point.
 
     No line is filtered out: an id whose items are all null gets an empty set.
+    ``also`` are further aggregates of an id's lines.
     """
-    return lines.groupBy(id_col).agg(F.array_sort(F.collect_set(item_col)).alias(items))
+    return lines.groupBy(id_col).agg(F.array_sort(F.collect_set(item_col)).alias(items), *also)
 
 
 def min_count(min_support: float, n: int) -> int:
@@ -79,8 +80,10 @@ class Patterns:
         return Patterns(self.itemsets.where(F.col("freq") >= m), self.n_baskets, min_support, m)
 
 
-def mine(basket_df: DataFrame, min_support: float, items: str = "items", partitions: int | None = None) -> Patterns:
-    """Mine all itemsets contained in at least ``ceil(min_support * N)`` of the N baskets.
+def mine(
+    basket_df: DataFrame, min_support: float, items: str = "items", partitions: int | None = None, least: int = 1
+) -> Patterns:
+    """Mine all itemsets contained in at least ``ceil(min_support * N)`` of the N baskets, and in ``least`` of them.
 
     Every basket counts in N, empty ones included.  Arrays must hold distinct
     items (as :func:`baskets` makes them).  ``partitions`` is the number of
@@ -89,7 +92,7 @@ def mine(basket_df: DataFrame, min_support: float, items: str = "items", partiti
     returned itemsets are lazy: materialise them before several uses.
     """
     n = basket_df.count()
-    m = min_count(min_support, n)
+    m = max(min_count(min_support, n), least)
     if n == 0:  # nothing to mine
         empty = basket_df.sparkSession.createDataFrame([], "items array<string>, freq bigint")
         return Patterns(empty, 0, min_support, m)
@@ -131,6 +134,22 @@ def rules_from_itemsets(itemsets: DataFrame, n_baskets: int) -> DataFrame:
     )
 
 
+def _by_antecedent_item(rules: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """One written row per rule and item of its antecedent."""
+    parts = rules.select("antecedent", F.col("consequent")[0].alias("_y"), *also)
+    return cut_lineage(parts.select("*", F.size("antecedent").alias("_need"), F.explode("antecedent").alias("_item")), "rule_items")
+
+
+def _applying(sets: DataFrame, rule_items: DataFrame, items: str) -> DataFrame:
+    """Each basket ``_key`` with every rule whose whole antecedent it holds."""
+    # explode_outer: an empty basket yields a null item that matches no rule,
+    # and no size filter is pushed below the baskets' partitioning.
+    pairs = sets.select("_key", F.explode_outer(items).alias("_item"))
+    rule = [c for c in rule_items.columns if c != "_item"]
+    counted = pairs.join(rule_items, "_item").groupBy("_key", *rule).agg(F.count(F.lit(1)).alias("_hits"))
+    return counted.where(F.col("_hits") == F.col("_need"))
+
+
 def complete(
     basket_df: DataFrame,
     rules: DataFrame,
@@ -155,25 +174,12 @@ def complete(
     # infers no not-null filter that would make the two uses of the basket
     # table differ), and a null id still matches only itself.
     sets = basket_df.select(F.struct(F.col(id_col)).alias("_key"), sorted_set(items).alias(items))
-    rule_items = rules.select(
-        F.col("antecedent"), F.col("consequent")[0].alias("_y")
-    ).select("antecedent", "_y", F.size("antecedent").alias("_need"), F.explode("antecedent").alias("_item"))
-    rule_items = cut_lineage(rule_items, "rule_items")
+    rule_items = _by_antecedent_item(rules)
     # Partition the baskets by key once: a broadcast join keeps that
     # partitioning, so counting matches per (basket, rule), gathering
     # them per basket and joining back to the baskets shuffle nothing more.
     sets = sets.repartition("_key")
-    # explode_outer: an empty basket yields a null item that matches no rule,
-    # and no size filter is pushed below the shared partitioning.
-    pairs = sets.select("_key", F.explode_outer(items).alias("_item"))
-    matches = (
-        pairs.join(rule_items, "_item")
-        .groupBy("_key", "antecedent", "_y", "_need")
-        .agg(F.count(F.lit(1)).alias("_hits"))
-        .where(F.col("_hits") == F.col("_need"))
-        .groupBy("_key")
-        .agg(F.collect_set("_y").alias("_suggested"))
-    )
+    matches = _applying(sets, rule_items, items).groupBy("_key").agg(F.collect_set("_y").alias("_suggested"))
     return sets.join(matches, "_key", "left").select(
         F.col(f"_key.{id_col}").alias(id_col),
         F.col(items),
@@ -217,6 +223,48 @@ def sweep(patterns: Patterns, thresholds: Sequence[tuple[float, float]]) -> Data
     )
 
 
+def completion_hits(
+    patterns: Patterns, basket_df: DataFrame, thresholds: Sequence[tuple[float, float]], id_col: str, items: str = "items"
+) -> DataFrame:
+    """How often the rules at each (support, confidence) pair suggest an item taken out of a basket.
+
+    Every item of every basket of two or more is taken out in turn: a case.  The
+    cases are never built.  A rule leads back to an item of the basket in that
+    item's own case only, and to a new item in all cases but those of an item that
+    the antecedents of all rules to it need.  ``patterns`` must be mined at a support
+    no higher than any requested one.
+    """
+    cuts = [min_count(s, patterns.n_baskets) for s, _ in thresholds]
+    if any(m < patterns.min_freq for m in cuts):
+        raise ValueError("patterns were mined at a higher support than requested")
+    reached = F.array(
+        *[F.when((F.col("freq") >= m) & (F.col("confidence") >= F.lit(c)), F.lit(k)) for k, (m, (_, c)) in enumerate(zip(cuts, thresholds))]
+    )
+    rules = patterns.rules(min(c for _, c in thresholds)).withColumn("_pairs", F.array_compact(reached)).where(F.size("_pairs") > 0)
+    sets = basket_df.select(F.struct(F.col(id_col)).alias("_key"), items).where(F.size(items) >= 2).repartition("_key")
+    cases = sets.agg(F.coalesce(F.sum(F.size(items)), F.lit(0))).first()[0]
+    needed = F.aggregate("_antecedents", F.get("_antecedents", F.lit(0)), F.array_intersect)
+    found = (
+        _applying(sets, _by_antecedent_item(rules, ["_pairs"]), items)
+        .select("_key", "_y", "antecedent", F.explode("_pairs").alias("_pair"))
+        .groupBy("_key", "_pair", "_y")
+        .agg(F.collect_list("antecedent").alias("_antecedents"))
+        .join(sets, "_key")
+        .select("_pair", F.array_contains(items, F.col("_y")).alias("_hit"), (F.size(items) - F.size(needed)).alias("_others"))
+        .groupBy("_pair")
+        .agg(F.count_if("_hit").alias("hits"), F.sum(F.when(F.col("_hit"), 1).otherwise(F.col("_others"))).alias("suggestions"))
+    )
+    counts = {row["_pair"]: (row["hits"], row["suggestions"]) for row in found.collect()}  # one row a pair
+    rows = []
+    for k, (s, c) in enumerate(thresholds):
+        hits, suggestions = counts.get(k, (0, 0))
+        rows.append((float(s), float(c), patterns.n_baskets, cases, hits, suggestions, hits / cases if cases else None))
+    return basket_df.sparkSession.createDataFrame(
+        rows,
+        "min_support double, min_confidence double, training_baskets bigint, cases bigint, hits bigint, suggestions bigint, hit_rate double",
+    )
+
+
 def describe_items(lines: DataFrame, codes: DataFrame, code_col: str, description_col: str) -> DataFrame:
     """Every distinct (code, description) pair recorded on lines for the given codes.
 

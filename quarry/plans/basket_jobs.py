@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import month_day_year
 from quarry.operators import baskets as B
 from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
@@ -34,6 +35,8 @@ JOBS = [
     "describe_probe_items",
     "rule_item_descriptions",
     "basket_rule_mining",
+    "cancelled_basket_rules",
+    "basket_completion_eval",
 ]
 
 
@@ -41,6 +44,8 @@ JOBS = [
 THRESHOLDS = [(0.5, 0.6), (0.05, 0.06), (0.02, 0.03), (0.01, 0.02)]
 SUPPORT, CONFIDENCE = 0.02, 0.03
 LOW_SUPPORT, LOW_CONFIDENCE = 0.01, 0.02
+# Invoices from this day on test the rules that earlier ones gave.
+TEST_FROM = "2022-10-01"
 
 
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -156,17 +161,45 @@ def basket_rule_mining(spark: SparkSession, root: str) -> DataFrame:
     lowest = B.mine(basket_df, min(s for s, _ in THRESHOLDS))
     write_parquet(lowest.itemsets, f"{out}/itemsets_lowest")
     lowest.itemsets = spark.read.parquet(f"{out}/itemsets_lowest")
+    write_parquet(lowest.rules(min(c for _, c in THRESHOLDS)), f"{out}/rules_lowest")
+    rules = spark.read.parquet(f"{out}/rules_lowest")
     for support, confidence in THRESHOLDS:
         tag = f"support={support}_confidence={confidence}"
         at = lowest.at_support(support)
         write_parquet(at.itemsets, f"{out}/itemsets/{tag}")
-        write_parquet(_rule_columns(at.rules(confidence)), f"{out}/rules/{tag}")
+        reached = (F.col("freq") >= at.min_freq) & (F.col("confidence") >= F.lit(confidence))
+        write_parquet(_rule_columns(rules.where(reached)), f"{out}/rules/{tag}")
     rules = spark.read.parquet(f"{out}/rules/support={SUPPORT}_confidence={CONFIDENCE}")
     done = B.complete(cart_sets(spark, root), rules, "probe_id").select("probe_id", "prediction")
     write_parquet(done, f"{out}/completions")
     return spark.read.parquet(f"{out}/completions")
 
 
+def cancelled_basket_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Rules at 0.02/0.03 over cancelled invoices alone: which items are returned together.
+
+    Items that were returned together only once form no pattern.
+    """
+    cancelled = invoice_lines(spark, root).where(F.startswith("invoice_no", F.lit("C")))
+    basket_df = cut_lineage(B.baskets(cancelled, "invoice_no", "stock_code"), "cancelled_baskets")
+    patterns = B.mine(basket_df, SUPPORT, least=2)
+    patterns.itemsets = cut_lineage(patterns.itemsets, "cancelled_itemsets")
+    return _rule_columns(patterns.rules(CONFIDENCE))
+
+
+def basket_completion_eval(spark: SparkSession, root: str) -> DataFrame:
+    """How often rules from earlier invoices suggest an item taken out of a later one, at each threshold.
+
+    An invoice's day is the earliest on its lines; invoices without one take no part.
+    """
+    day = F.min(month_day_year("invoice_date")).alias("day")
+    dated = cut_lineage(B.baskets(invoice_lines(spark, root), "invoice_no", "stock_code", also=[day]), "dated_baskets")
+    test_from = F.lit(TEST_FROM).cast("date")
+    patterns = B.mine(dated.where(F.col("day") < test_from), min(s for s, _ in THRESHOLDS))
+    patterns.itemsets = cut_lineage(patterns.itemsets, "itemsets")
+    return B.completion_hits(patterns, dated.where(F.col("day") >= test_from), THRESHOLDS, "invoice_no")
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over tables invoice_lines and cart_probes (test oracles).
 # Itemsets are grown level by level: a frequent set of k+1 codes extends a

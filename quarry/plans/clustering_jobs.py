@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import month_day_year
 from quarry.operators import clustering as C
 from quarry.operators.prepare import clean_points, complete_rows
 from quarry.plans.reuse import once
@@ -41,6 +42,8 @@ JOBS = [
     "crime_point_clusters",
     "crime_cluster_centers",
     "crime_cluster_silhouette",
+    "organization_tier_changes",
+    "crime_cluster_profile",
 ]
 
 
@@ -48,6 +51,8 @@ SEED = 1
 INCIDENT_K = 4
 TIER_K = 7
 CRIME_K = 7
+# First day of the later of the two periods whose workloads are compared.
+SECOND_HALF_FROM = "2015-01-01"
 POINT_SCHEMA = "dr_number bigint, lat double, lon double"
 
 # ---- incident locations ---------------------------------------------------
@@ -132,6 +137,36 @@ def organization_tier_silhouette(spark: SparkSession, root: str) -> DataFrame:
     return C.silhouette(organization_workload_tiers(spark, root), ["total_events"], label="tier")
 
 
+def organization_tier_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Organizations that moved to another workload tier from the first half of the years to the second.
+
+    The totals of both halves are clustered together, so a tier is the same
+    workload in both.
+    """
+    events = complete_rows(read_table(spark, root, "road_events")).select(
+        "organization_name", (month_day_year("create_time") >= F.lit(SECOND_HALF_FROM).cast("date")).alias("later")
+    )
+    totals = events.where(F.col("later").isNotNull()).groupBy("organization_name").agg(
+        F.array(F.count_if(~F.col("later")), F.count_if("later")).alias("totals")
+    )
+    halves = cut_lineage(totals.select("organization_name", F.posexplode("totals").alias("half", "total")), "half_totals")
+    tiers = cut_lineage(C.fit_clusters(halves, ["total"], TIER_K, seed=SEED).assign(halves, "tier"), "half_tiers")
+    centers = tiers.groupBy("tier").agg(F.avg("total").alias("center"))
+
+    def of(half: int, name: str) -> DataFrame:
+        return tiers.join(centers, "tier").where(F.col("half") == half).select(
+            "organization_name",
+            F.col("total").alias(f"{name}_total"),
+            F.col("tier").alias(f"{name}_tier"),
+            F.col("center").alias(f"{name}_center"),
+        )
+
+    both = of(0, "first").join(of(1, "second"), "organization_name")
+    return both.where("first_tier <> second_tier").select(
+        "organization_name", "first_total", "second_total", "first_tier", "second_tier", "first_center", "second_center"
+    )
+
+
 # ---- crime locations ------------------------------------------------------
 
 
@@ -190,6 +225,42 @@ def crime_cluster_silhouette(spark: SparkSession, root: str) -> DataFrame:
     return C.silhouette(model.assign(points), ["lat", "lon"])
 
 
+def crime_cluster_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Which kinds of crime each location cluster holds, beside their share of all clustered reports.
+
+    A report counts once in every cluster that holds one of its points.
+    """
+    points, model = _crime_clustering(spark, root)
+    labels = model.assign(points)
+    centers = C.cluster_centers(labels, ["lat", "lon"], ["center_lat", "center_lon"]).drop("points")
+    # At most one entry a cluster; the null one stands for all clusters together.
+    places = F.array_append(F.collect_set("cluster"), F.lit(None).cast("int"))
+    reports = cut_lineage(labels.groupBy("dr_number").agg(places.alias("places")), "clustered_reports")
+    kinds = read_table(spark, root, "crime_reports").select("dr_number", "crime_code_description").distinct()
+
+    def counted(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+        return rows.select(F.explode("places").alias("cluster"), *keys).groupBy("cluster", *keys).agg(F.count("*").alias(name))
+
+    sizes = counted(reports, "size")
+    filed = cut_lineage(counted(reports.join(kinds, "dr_number"), "reports", "crime_code_description"), "reports_by_kind")
+    everywhere = filed.where("cluster is null").select("crime_code_description", F.col("reports").alias("all_reports"))
+    total = sizes.where("cluster is null").select(F.col("size").alias("all_size"))  # one row
+    return (
+        filed.join(sizes.join(centers, "cluster"), "cluster")
+        .join(everywhere, "crime_code_description")
+        .join(F.broadcast(total))
+        .select(
+            "cluster",
+            "crime_code_description",
+            "reports",
+            (F.col("reports") / F.col("size")).alias("share"),
+            (F.col("all_reports") / F.col("all_size")).alias("overall_share"),
+            "center_lat",
+            "center_lon",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Oracles for the parts with one exact answer.
 

@@ -13,10 +13,10 @@ the ``*_SQL`` constants state the same result in plain SQL over a table named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import month_day_year
+from quarry.functions.dates import clock_seconds, month_day_year
 from quarry.operators.prepare import complete_rows, distinct_values
 from quarry.operators.reports import count_by, ranked, ranked_order, top
 from quarry.session import work_dir
@@ -39,6 +39,7 @@ JOBS = [
     "complete_road_events",
     "road_event_reports",
     "event_type_variants",
+    "event_clearance_times",
 ]
 
 
@@ -151,6 +152,28 @@ def event_type_variants(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def event_clearance_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long events stay open, per organization and event type: median and 90th percentile in seconds.
+
+    Events without two readable times in order are counted as untimed.  The
+    percentiles are exact durations of the group; partial aggregation counts
+    each duration once per task, so a large group is never gathered row by row.
+    """
+    open_for = clock_seconds("close_time") - clock_seconds("create_time")
+    events = road_events(spark, root).select("organization_name", "event_type", open_for.alias("seconds"))
+    timed = events.withColumn("seconds", F.when(F.col("seconds") >= 0, F.col("seconds")))
+
+    def duration(share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY seconds)").cast("bigint")
+
+    return timed.groupBy("organization_name", "event_type").agg(
+        F.count("seconds").alias("timed_events"),
+        F.count_if(F.col("seconds").isNull()).alias("untimed_events"),
+        duration(0.5).alias("median_seconds"),
+        duration(0.9).alias("p90_seconds"),
+    )
+
+
 def complete_road_events(spark: SparkSession, root: str) -> DataFrame:
     """Road events with every column present (no null, no NaN coordinate), unchanged."""
     return complete_rows(road_events(spark, root))
@@ -288,3 +311,21 @@ SELECT organization_name, COUNT(*) AS total_events
 FROM ({COMPLETE_ROAD_EVENTS_SQL}) AS complete
 GROUP BY organization_name
 """
+
+_CLOCK_SQL = """
+CASE WHEN regexp_full_match({c}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] [AaPp][Mm]')
+     THEN epoch(try_strptime(upper({c}), '%m/%d/%Y %I:%M:%S %p'))::BIGINT END
+"""
+
+EVENT_CLEARANCE_TIMES_SQL = f"""
+WITH timed AS (
+  SELECT organization_name, event_type, {_CLOCK_SQL.format(c="close_time")} - {_CLOCK_SQL.format(c="create_time")} AS seconds
+  FROM road_events)
+SELECT organization_name, event_type,
+       COUNT(*) FILTER (WHERE seconds >= 0) AS timed_events,
+       COUNT(*) FILTER (WHERE seconds IS NULL OR seconds < 0) AS untimed_events,
+       quantile_disc(seconds, 0.5) FILTER (WHERE seconds >= 0) AS median_seconds,
+       quantile_disc(seconds, 0.9) FILTER (WHERE seconds >= 0) AS p90_seconds
+FROM timed
+GROUP BY organization_name, event_type
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators.clustering import cluster_centers, cluster_groups
-from quarry.plans.clustering_jobs import clean_crime_points
+from quarry.plans.clustering_jobs import CRIME_POINTS_EXPORT_SQL, clean_crime_points, crime_points_export
 from quarry.plans.reuse import once
 from quarry.session import cut_lineage, job_dir, work_dir
 from quarry.sources.tables import read_table, table_path
@@ -38,6 +38,9 @@ JOBS = [
     "cluster_per_batch",
     "batch_cluster_centers",
     "cluster_lookup",
+    "batch_centre_drift",
+    "topic_quality_by_hour",
+    "crime_points_refresh",
 ]
 
 
@@ -84,7 +87,7 @@ def topic_store(spark: SparkSession, root: str, name: str) -> S.BatchStore:
 
 
 def _ingested(spark: SparkSession, root: str) -> S.BatchStore:
-    store = topic_store(spark, root, "stream_ingest")
+    store = topic_store(spark, root, "timed_messages")
     S.run_ingest(spark, *topic_source(spark, root), store)
     return store
 
@@ -156,6 +159,56 @@ def cluster_lookup(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def batch_centre_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each batch model's centres lie from the nearest centre of the partition's previous batch."""
+    names = ["center_lat", "center_lon"]
+    keys = ["partition", "batch_no"]
+    # Written first: both sides of the comparison must come from the same fits.
+    centers = cut_lineage(cluster_centers(cluster_per_batch(spark, root), ["lat", "lon"], names, by=keys).drop("points"), "batch_centers")
+    previous = centers.select(
+        "partition",
+        (F.col("batch_no") + 1).alias("batch_no"),
+        F.col("cluster").alias("previous_cluster"),
+        F.struct(*names).alias("previous"),
+    )
+    distance = F.hypot(F.col("center_lat") - F.col("previous.center_lat"), F.col("center_lon") - F.col("previous.center_lon"))
+    return (
+        centers.join(previous, keys, "left")
+        .groupBy(*keys, "cluster", *names)
+        .agg(F.min(F.struct(distance.alias("distance"), "previous_cluster")).alias("nearest"))
+        .select(*keys, "cluster", *names, "nearest.previous_cluster", "nearest.distance")
+    )
+
+
+def topic_quality_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per partition and hour (UTC): all messages, the unusable ones, and points without a location.
+
+    Counted over the stored messages, so a late one always reaches its own hour.
+    """
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
+    lacking = F.col("accepted") & (F.col("lat").isNull() | F.col("lon").isNull())
+    return S.read_messages(spark, _ingested(spark, root)).groupBy("partition", hour.alias("hour")).agg(
+        F.count("*").alias("messages"),
+        F.count_if(~F.col("accepted")).alias("rejected"),
+        F.count_if(lacking).alias("without_location"),
+    )
+
+
+def crime_points_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The exported crime points, brought up to date with the newest location the topic has for each report.
+
+    Each run decodes only messages that came since the last, and starts from the
+    present export.  The result follows from all stored messages, so neither
+    their order of arrival nor repeats matter.
+    """
+    messages = S.read_messages(spark, _ingested(spark, root))
+    located = messages.where("accepted and lat is not null and lon is not null")
+    newest = F.max_by(F.struct("lat", "lon"), F.struct("timestamp", "partition", "offset"))
+    moved = cut_lineage(located.groupBy("dr_number").agg(newest.alias("at")).select("dr_number", "at.*"), "newest_locations")
+    unmoved = crime_points_export(spark, root).join(moved, "dr_number", "left_anti")
+    return cut_lineage(unmoved.unionByName(moved), "refreshed_points")
+
+
 # ---------------------------------------------------------------------------
 # Oracles over a table crime_messages (and point_lookups) holding the topic.
 
@@ -193,3 +246,27 @@ STREAM_BOUNDED_SQL = f"SELECT * FROM ({STREAM_COUNT_BATCHES_SQL}) AS b WHERE bat
 SCAN_BATCHES_SQL = (
     f"SELECT * FROM ({STREAM_COUNT_BATCHES_SQL}) AS b WHERE batch_no IN ({', '.join(map(str, SCANNED_BATCHES))})"
 )
+
+TOPIC_QUALITY_BY_HOUR_SQL = f"""
+SELECT CAST(m.partition AS INTEGER) AS partition, date_trunc('hour', m."timestamp") AS hour, COUNT(*) AS messages,
+       COUNT(*) FILTER (WHERE r."offset" IS NULL) AS rejected,
+       COUNT(*) FILTER (WHERE r."offset" IS NOT NULL AND (r.lat IS NULL OR r.lon IS NULL)) AS without_location
+FROM crime_messages m
+LEFT JOIN (SELECT DISTINCT * FROM ({STREAM_INGEST_SQL}) AS records) AS r ON r.partition = m.partition AND r."offset" = m."offset"
+GROUP BY 1, 2
+"""
+
+CRIME_POINTS_REFRESH_SQL = f"""
+WITH located AS (
+  SELECT r.dr_number, r.lat, r.lon, m."timestamp" AS received, r.partition, r."offset"
+  FROM ({STREAM_INGEST_SQL}) AS r
+  JOIN crime_messages m ON r.partition = m.partition AND r."offset" = m."offset"
+  WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL
+), newest AS (
+  SELECT dr_number, lat, lon FROM located
+  QUALIFY row_number() OVER (PARTITION BY dr_number ORDER BY received DESC, partition DESC, "offset" DESC) = 1
+)
+SELECT * FROM ({CRIME_POINTS_EXPORT_SQL}) AS exported WHERE dr_number NOT IN (SELECT dr_number FROM newest)
+UNION ALL
+SELECT * FROM newest
+"""

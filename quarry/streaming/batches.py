@@ -25,7 +25,7 @@ from quarry.streaming.topic import subscribe
 POINT_COLUMNS = ["partition", "offset", "dr_number", "lat", "lon"]
 RECORD_SCHEMA = "partition int, offset bigint, dr_number bigint, lat double, lon double"
 BATCH_SCHEMA = RECORD_SCHEMA + ", batch_no int"
-MESSAGE_SCHEMA = RECORD_SCHEMA + ", value binary, accepted boolean"
+MESSAGE_SCHEMA = RECORD_SCHEMA + ", timestamp timestamp, value binary, accepted boolean"
 BATCH_SIZE = 1000
 #: Offsets numbered together in one task.
 RANGE = 100_000
@@ -51,19 +51,21 @@ class BatchStore:
 
 
 def decode(messages: DataFrame) -> DataFrame:
-    """Messages as (partition, offset, dr_number, lat, lon, value, accepted).
+    """Messages as (partition, offset, dr_number, lat, lon, timestamp, value, accepted).
 
-    ``value`` is kept only of messages that do not hold a point.
+    ``timestamp`` is the broker's; ``value`` is kept only of messages that do not hold a point.
     """
     lines = messages.select(
         F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"),
+        "timestamp",
         "value",
         point_line(F.col("value")).alias("line"),
     )
-    points = lines.select("partition", "offset", "value", parse_point_line(F.col("line")).alias("point"))
+    points = lines.select("partition", "offset", "timestamp", "value", parse_point_line(F.col("line")).alias("point"))
     accepted = F.col("point").isNotNull()
-    return points.select("partition", "offset", "point.*", F.when(~accepted, F.col("value")).alias("value"), accepted.alias("accepted"))
+    value = F.when(~accepted, F.col("value")).alias("value")
+    return points.select("partition", "offset", "point.*", "timestamp", value, accepted.alias("accepted"))
 
 
 def run_ingest(spark: SparkSession, fmt: str, options: Mapping[str, str], store: BatchStore) -> None:
@@ -81,16 +83,17 @@ def run_ingest(spark: SparkSession, fmt: str, options: Mapping[str, str], store:
     query.awaitTermination()
 
 
-def _messages(spark: SparkSession, store: BatchStore, accepted: bool) -> DataFrame:
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages).where(F.col("accepted") == accepted)
+def read_messages(spark: SparkSession, store: BatchStore) -> DataFrame:
+    """All stored messages, in the columns of :func:`decode`."""
+    return spark.read.schema(MESSAGE_SCHEMA).parquet(store.messages)
 
 
 def read_records(spark: SparkSession, store: BatchStore) -> DataFrame:
-    return _messages(spark, store, True).select(*POINT_COLUMNS)
+    return read_messages(spark, store).where("accepted").select(*POINT_COLUMNS)
 
 
 def read_quarantine(spark: SparkSession, store: BatchStore) -> DataFrame:
-    return _messages(spark, store, False).select("partition", "offset", "value")
+    return read_messages(spark, store).where("not accepted").select("partition", "offset", "value")
 
 
 def count_batches(records: DataFrame, size: int = BATCH_SIZE) -> DataFrame:
