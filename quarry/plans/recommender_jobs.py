@@ -142,14 +142,6 @@ def _service(spark: SparkSession, root: str) -> Recommender:
     return once(spark, root, ["ratings"], "service", build)
 
 
-def _catalogue_service(spark: SparkSession, root: str) -> Recommender:
-    """The service model restricted to movies in the catalogue."""
-    return once(
-        spark, root, ["ratings", "movies"], "catalogue_service",
-        lambda: _service(spark, root).restricted_to(movies(spark, root), work_dir(spark, "recommender_catalogue_model")),
-    )
-
-
 def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
     """Ten best-scored movies of every user, written as a table and read back."""
     lists = _service(spark, root).items_for_all(TOP_K).select("user_id", "rank", "movie_id", "score")
@@ -166,18 +158,9 @@ def recommend_all_items(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _max_list(reqs: DataFrame) -> int:
-    return int(reqs.agg(F.max("list_size")).first()[0] or 0)
-
-
 def top_movies_for(model: Recommender, reqs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Each request's top ``list_size`` movies with titles; catalogue gaps keep their rank."""
-    k = _max_list(reqs)
-    if k <= 0:
-        return reqs.sparkSession.createDataFrame(
-            [], "request_id bigint, user_id bigint, rank int, movie_id bigint, title string, score float"
-        )
-    lists = model.items_for(reqs, k)
+    lists = model.items_for_each(reqs.select("user_id", F.col("list_size").alias("n")))
     answered = reqs.select("request_id", "user_id", "list_size").join(lists, "user_id").where(F.col("rank") <= F.col("list_size"))
     return enrich(answered, catalogue, "movie_id").select("request_id", "user_id", "rank", "movie_id", "title", "score")
 
@@ -190,7 +173,7 @@ def recommend_for_users(spark: SparkSession, root: str) -> DataFrame:
 def recommend_unseen_for_users(spark: SparkSession, root: str) -> DataFrame:
     """For each request, the top catalogue movies its user has never rated, ranks without gaps."""
     reqs = requests(spark, root)
-    model = _catalogue_service(spark, root)
+    model = _service(spark, root)
     catalogue = movies(spark, root)
     wants = reqs.select("user_id", F.col("list_size").alias("n"))
     lists = model.unseen_items_for(wants, ratings(spark, root).select("user_id", "movie_id"), catalogue.select("movie_id"))
@@ -202,11 +185,8 @@ def recommend_for_items(spark: SparkSession, root: str) -> DataFrame:
     """For each request, the ``list_size`` users most likely to rate its movie highly, with its title."""
     reqs = requests(spark, root)
     catalogue = movies(spark, root)
-    k = _max_list(reqs)
     known = reqs.join(catalogue, "movie_id")
-    if k <= 0:
-        return known.limit(0).select("request_id", "movie_id", "title", F.lit(0).alias("rank"), "user_id", F.lit(0.0).cast("float").alias("score"))
-    lists = _service(spark, root).users_for(known, k)
+    lists = _service(spark, root).users_for_each(known.select("movie_id", F.col("list_size").alias("n")))
     return (
         known.select("request_id", "movie_id", "title", "list_size")
         .join(lists, "movie_id")

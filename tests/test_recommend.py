@@ -174,13 +174,35 @@ def test_keyed_split_follows_keys(spark, sf001):
     assert tagged.exceptAll(again).count() == 0
 
 
-def test_restricting_to_every_item_keeps_the_model(spark, sf001):
-    import tempfile
-
-    model = rj._service(spark, sf001)
-    everything = rj.ratings(spark, sf001).select("movie_id").distinct()
-    assert model.restricted_to(everything, tempfile.mkdtemp(prefix="run-restrict-")) is model
-    some = rj.movies(spark, sf001).select("movie_id")
-    restricted = model.restricted_to(some, tempfile.mkdtemp(prefix="run-restrict-"))
-    kept = {r.id for r in restricted.model.itemFactors.select("id").collect()}
-    assert kept <= {r.movie_id for r in some.collect()}
+def test_lists_of_users_equal_brute_force(spark, sf0001):
+    import numpy as np
+
+    model = rj._service(spark, sf0001).model
+    users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
+    movies = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
+    best = {m: sorted((-float(f @ u) for u in users.values())) for m, f in movies.items()}
+    found = {}
+    for r in rj.recommend_all_items(spark, sf0001).collect():
+        found.setdefault(r.movie_id, {})[r.rank] = r.score
+        assert r.score == pytest.approx(float(movies[r.movie_id] @ users[r.user_id]), abs=1e-4)
+    assert found.keys() == movies.keys()
+    for movie, scores in found.items():
+        assert [scores[i] for i in sorted(scores)] == pytest.approx([-x for x in best[movie][: rj.TOP_K]], abs=1e-4)
+        assert sorted(scores) == list(range(1, len(scores) + 1))
+
+    titles = {r.movie_id: r.title for r in rj.movies(spark, sf0001).collect()}
+    asked = {r.request_id: r for r in rj.requests(spark, sf0001).collect()}
+    answers = {}
+    for r in rj.recommend_for_items(spark, sf0001).collect():
+        assert (r.movie_id, r.title) == (asked[r.request_id].movie_id, titles[r.movie_id])
+        answers.setdefault(r.request_id, {})[r.rank] = r.score
+    for request, r in asked.items():
+        known = r.movie_id in movies and r.movie_id in titles and r.list_size > 0
+        expected = [-x for x in best[r.movie_id][: r.list_size]] if known else []
+        scores = answers.get(request, {})
+        assert [scores[i] for i in sorted(scores)] == pytest.approx(expected, abs=1e-4)
+
+
+def test_requests_without_length_get_no_lists(spark, sf0001):
+    wants = spark.createDataFrame([(1, 0), (2, -1)], "user_id bigint, n int")
+    assert rj._service(spark, sf0001).items_for_each(wants).isEmpty()
