@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import EXACT_TEXT
+
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as comma-delimited text with a header line and no index column.
@@ -27,6 +29,15 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "
     )
 
 
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
+    """Write ``df`` so that :func:`quarry.sources.tables.read_exact` gives back every row and value.
+
+    Text that holds a delimiter, quote or line break is quoted, with quotes in it
+    doubled.  A null is an empty field and an empty text a quoted one.
+    """
+    df.write.options(**EXACT_TEXT).csv(path, sep=sep, header=header)
+
+
 def as_json(df: DataFrame, name: str = "json") -> DataFrame:
     """One JSON object text per row, keys named after the columns."""
     return df.select(F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias(name))

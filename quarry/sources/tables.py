@@ -69,6 +69,29 @@ def read_delimited(
     return df
 
 
+#: How text is delimited where every value must survive, on both sides.
+EXACT_TEXT = {
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+#: Stands for an empty field while parsing, so that a quoted empty text stays text.
+_NO_VALUE = "\uffff"
+
+
+def read_exact(spark: SparkSession, path: str, schema: StructType | str, sep: str = ",", header: bool = True) -> DataFrame:
+    """Read delimited text whose quoted values may hold anything, line breaks included.
+
+    A line break within a value keeps Spark from splitting a file, so each file is
+    read by one task: deliver large tables in many files.  A line that doesn't fit
+    ``schema`` is an error.
+    """
+    reader = spark.read.schema(schema).options(**EXACT_TEXT, multiLine=True, nullValue=_NO_VALUE, emptyValue="", mode="FAILFAST")
+    return reader.csv(path, sep=sep, header=header)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A small table of literal rows, such as request rows typed in by hand."""
     return spark.createDataFrame(list(rows), schema)
