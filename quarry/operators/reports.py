@@ -40,3 +40,19 @@ def top(df: DataFrame, n: int, order: Sequence[Column], rank: str = "rank") -> D
     """
     head = df.orderBy(*order).limit(n)
     return head.select(F.row_number().over(Window.orderBy(*order)).alias(rank), *head.columns)
+
+
+def value_at_rank(df: DataFrame, column: str, rank: int) -> int:
+    """The ``rank``-th smallest value (from 1, repeats counted) of a bigint column without nulls.
+
+    Finds 16 bits at a time from counts of at most 65,536 ranges, so nothing is
+    sorted and no task or driver sees more than those counts.
+    """
+    found = None
+    for shift in (48, 32, 16, 0):
+        inside = df if found is None else df.where(F.shiftright(column, shift + 16) == found)
+        counts = inside.groupBy(F.shiftright(column, shift).alias("part")).count()
+        until = F.sum("count").over(Window.orderBy("part"))
+        row = counts.withColumn("until", until).where(F.col("until") >= rank).orderBy("part").first()
+        found, rank = row["part"], rank - (row["until"] - row["count"])
+    return found

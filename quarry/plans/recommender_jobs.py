@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.prepare import conform, enrich, with_keys_in
 from quarry.operators.recommend import Recommender, fit_recommender, rmse, split_column
+from quarry.operators.reports import value_at_rank
 from quarry.plans.reuse import once
 from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
@@ -44,6 +45,7 @@ JOBS = [
     "item_history",
     "recommendations_json",
     "recommender_service",
+    "recommender_refit_gain",
 ]
 
 
@@ -130,6 +132,29 @@ def recommender_holdout_eval(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def recommender_refit_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Whether refitting pays: errors on the newest tenth of ratings of a model without and with the tenth before.
+
+    Both errors are over the rows that the older model can score.
+    """
+    rated = cut_lineage(ratings(spark, root).where(F.col("rating").isNotNull()), "timed_ratings")
+    columns = "test_rows bigint, old_scored_rows bigint, new_scored_rows bigint, old_rmse double, new_rmse double"
+    rows = rated.count()
+    if not rows:
+        return spark.createDataFrame([(0, 0, 0, None, None)], columns)
+    models = []
+    for tenths in (8, 9):
+        until = value_at_rank(rated, "timestamp", -(-rows * tenths // 10))
+        fitted = fit_recommender(rated.where(F.col("timestamp") <= until), "user_id", "movie_id", "rating", seed=SEED)
+        models.append(fitted.save(work_dir(spark, f"model_of_{tenths}_tenths")))
+    old, new = models
+    test = rated.where(F.col("timestamp") > until).select("user_id", "movie_id", "rating")
+    scored = new.score(old.score(old.known(test), "old"), "new")
+    errors = scored.agg(F.count("*"), *[F.sqrt(F.avg(F.pow(F.col(x) - F.col("rating"), 2))) for x in ("old", "new")]).first()
+    row = (test.count(), errors[0], new.known(test).count(), errors[1], errors[2])
+    return spark.createDataFrame([row], columns)
+
+
 # ---- the service ----------------------------------------------------------
 
 

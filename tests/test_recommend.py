@@ -5,11 +5,12 @@ from __future__ import annotations
 import json
 
 import numpy as np
-from pyspark.sql import functions as F
 import pytest
 from oracle_compare import assert_same_rows, duck_for
+from pyspark.sql import functions as F
 
 from quarry.operators.recommend import rmse
+from quarry.operators.reports import value_at_rank
 from quarry.plans import recommender_jobs as rj
 
 
@@ -175,8 +176,6 @@ def test_keyed_split_follows_keys(spark, sf001):
 
 
 def test_lists_of_users_equal_brute_force(spark, sf0001):
-    import numpy as np
-
     model = rj._service(spark, sf0001).model
     users = {r.id: np.array(r.features) for r in model.userFactors.collect()}
     movies = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
@@ -206,3 +205,24 @@ def test_lists_of_users_equal_brute_force(spark, sf0001):
 def test_requests_without_length_get_no_lists(spark, sf0001):
     wants = spark.createDataFrame([(1, 0), (2, -1)], "user_id bigint, n int")
     assert rj._service(spark, sf0001).items_for_each(wants).isEmpty()
+
+
+def test_refit_gain_counts(spark, sf001):
+    rated = [tuple(r) for r in rj.ratings(spark, sf001).where("rating is not null").select("timestamp", "user_id", "movie_id").collect()]
+    times = sorted(t for t, _, _ in rated)
+    old, new = (times[-(-len(times) * x // 10) - 1] for x in (8, 9))
+    test = [(u, m) for t, u, m in rated if t > new]
+
+    def scored(until):
+        users, movies = ({r[i] for r in rated if r[0] <= until} for i in (1, 2))
+        return sum(u in users and m in movies for u, m in test)
+
+    row = rj.recommender_refit_gain(spark, sf001).first()
+    assert tuple(row)[:3] == (len(test), scored(old), scored(new))
+    assert 0 < row.old_rmse < 5 and 0 < row.new_rmse < 5
+
+
+def test_value_at_rank(spark):
+    values = [-(2**63), -5, -5, -1, 0, 0, 7, 65536, 2**40, 2**63 - 1]
+    df = spark.createDataFrame([(v,) for v in values], "v bigint")
+    assert [value_at_rank(df, "v", i) for i in range(1, 11)] == values
