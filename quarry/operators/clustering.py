@@ -19,21 +19,23 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from quarry.session import ship_by_value
+from quarry.session import cut_lineage, ship_by_value
 
 # Lloyd iterations after which a fit that still moves is an error.
 MAX_ITER = 500
+# Starts from drawn points after which a fit that still leaves a cluster empty is an error.
+MAX_STARTS = 20
 # Centres count as unmoved below this share of the largest value: sums added up in another
 # order by other tasks differ by less.
 UNMOVED = 1e-10
@@ -51,7 +53,6 @@ class Clustering:
     model: KMeansModel | None
     cols: list[str]
     label_of: dict[int, int]
-    sizes: dict[int, int] = field(default_factory=dict)
 
     @property
     def clusters(self) -> int:
@@ -66,6 +67,18 @@ class Clustering:
         return scored.withColumn(label, mapping[F.col("_prediction")].cast("int")).drop("_features", "_prediction")
 
 
+def _fit(features: DataFrame, tol: float, **settings) -> KMeansModel:
+    model = KMeans(tol=tol, **settings).fit(features)
+    if model.summary.numIter >= settings["maxIter"]:
+        raise RuntimeError(f"K-means still moved after {settings['maxIter']} iterations")
+    return model
+
+
+def _used(model: KMeansModel) -> list[int]:
+    """The model's clusters that hold any point."""
+    return [i for i, size in enumerate(model.summary.clusterSizes) if size > 0]
+
+
 def fit_clusters(
     df: DataFrame, cols: Sequence[str], k: int, seed: int = 1, max_iter: int = MAX_ITER
 ) -> Clustering:
@@ -78,18 +91,24 @@ def fit_clusters(
     """
     cols = list(cols)
     if df.isEmpty():
-        return Clustering(None, cols, {}, {})
-    features = with_features(df.select(*cols), cols)
+        return Clustering(None, cols, {})
     largest = df.agg(F.greatest(F.lit(0.0), *[F.max(F.abs(F.col(c).cast("double"))) for c in cols])).first()[0]
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=UNMOVED * largest, featuresCol="features").fit(features)
-    summary = model.summary
-    sizes = dict(enumerate(summary.clusterSizes))
-    if summary.numIter >= max_iter:
-        raise RuntimeError(f"K-means still moved after {max_iter} iterations")
+    tol = UNMOVED * largest
+    model = _fit(with_features(df.select(*cols), cols), tol, k=k, seed=seed, maxIter=max_iter)
+    if len(_used(model)) < k:
+        # Where a few points lie very far out, the usual start draws too few of the others.
+        # A start from any k distinct points has all of them.
+        weighted = with_features(df.groupBy(*cols).agg(F.count("*").alias("weight")), cols)
+        possible = weighted.limit(k).count()
+        seeds = iter(range(seed, seed + MAX_STARTS))
+        while len(_used(model)) < possible:
+            start = next(seeds, None)
+            if start is None:
+                raise RuntimeError(f"K-means left clusters empty from {MAX_STARTS} starts")
+            model = _fit(weighted, tol, k=possible, seed=start, maxIter=max_iter, initMode="random", weightCol="weight")
     centers = model.clusterCenters()
-    live = [i for i in range(len(centers)) if sizes.get(i, 0) > 0]
-    order = sorted(live, key=lambda i: tuple(float(v) for v in centers[i]))
-    return Clustering(model, cols, {old: new for new, old in enumerate(order)}, sizes)
+    order = sorted(_used(model), key=lambda i: tuple(float(v) for v in centers[i]))
+    return Clustering(model, cols, {old: new for new, old in enumerate(order)})
 
 
 def cluster_centers(assigned: DataFrame, cols: Sequence[str], names: Sequence[str], by: Sequence[str] = (), label: str = "cluster", size: str = "points") -> DataFrame:
@@ -126,6 +145,47 @@ def silhouette(assigned: DataFrame, cols: Sequence[str], label: str = "cluster")
     return spark.createDataFrame([(clusters, float(score))], "clusters int, silhouette double")
 
 
+def compare_clusterings(labelled: DataFrame, cols: Sequence[str], by: str, label: str = "cluster") -> DataFrame:
+    """``(by, centers, cost, silhouette)`` of several clusterings, whose rows are told apart by ``by``.
+
+    ``centers`` are in ascending order, ``cost`` is the sum of squared distances
+    from every point to its centre, and ``silhouette`` is that of
+    :func:`silhouette`.  All clusterings are measured in the same two passes: the mean
+    squared distance to a cluster's points is the squared distance to its
+    centre plus their spread around it.
+    """
+    clusters = labelled.groupBy(by, label).agg(
+        F.array(*[F.avg(c) for c in cols]).alias("center"),
+        F.count("*").alias("size"),
+        sum(F.var_pop(c) for c in cols).alias("spread"),
+    )
+    # One row per clustering with one entry per cluster.
+    known = cut_lineage(
+        clusters.groupBy(by).agg(F.array_sort(F.collect_list(F.struct("center", "size", "spread", label))).alias("clusters")),
+        "compared_clusters",
+    )
+
+    def to_center(cluster: Column) -> Column:
+        return sum((F.col(c) - cluster["center"][i]) ** 2 for i, c in enumerate(cols))
+
+    def to_points(cluster: Column) -> Column:
+        return to_center(cluster) + cluster["spread"]
+
+    own = F.filter("clusters", lambda c: c[label] == F.col(label))[0]
+    others = F.filter("clusters", lambda c: c[label] != F.col(label))
+    placed = labelled.join(F.broadcast(known), by).select(
+        by,
+        F.size("clusters").alias("n"),
+        to_center(own).alias("cost"),
+        # Without the point itself, whose distance is 0.
+        F.try_divide(to_points(own) * own["size"], own["size"] - 1).alias("a"),
+        F.array_min(F.transform(others, to_points)).alias("b"),
+    )
+    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
+    measured = placed.groupBy(by).agg(F.sum("cost").alias("cost"), F.avg(F.when(F.col("n") > 1, score)).alias("silhouette"))
+    return known.join(measured, by).select(by, F.col("clusters.center").alias("centers"), "cost", "silhouette")
+
+
 # ---------------------------------------------------------------------------
 # One model per bounded group.
 

@@ -25,7 +25,7 @@ from quarry.operators import clustering as C
 from quarry.operators.prepare import clean_points, complete_rows
 from quarry.plans.reuse import once
 from quarry.plans.road_reports import COMPLETE_ROAD_EVENTS_SQL
-from quarry.session import cut_lineage, work_dir
+from quarry.session import cut_lineage, side_by_side, work_dir
 from quarry.sources.sinks import write_csv, write_parquet
 from quarry.sources.tables import read_delimited, read_table
 
@@ -44,6 +44,7 @@ JOBS = [
     "crime_cluster_silhouette",
     "organization_tier_changes",
     "crime_cluster_profile",
+    "cluster_count_sweep",
 ]
 
 
@@ -51,6 +52,7 @@ SEED = 1
 INCIDENT_K = 4
 TIER_K = 7
 CRIME_K = 7
+COMPARED_K = range(2, 11)
 # First day of the later of the two periods whose workloads are compared.
 SECOND_HALF_FROM = "2015-01-01"
 POINT_SCHEMA = "dr_number bigint, lat double, lon double"
@@ -261,6 +263,36 @@ def crime_cluster_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+# ---- the number of clusters -----------------------------------------------
+
+
+def _compared(points: DataFrame, fitted: C.Clustering, k: int, cols: list[str]) -> DataFrame:
+    """Centres, cost and silhouette of ``points`` for every compared number of clusters; ``fitted`` has ``k``."""
+    models = side_by_side(lambda n: fitted if n == k else C.fit_clusters(points, cols, n, seed=SEED), COMPARED_K)
+    labels = points.select(*cols)
+    for n, model in zip(COMPARED_K, models):
+        labels = model.assign(labels, f"of_{n}")
+    labels = cut_lineage(labels, "compared_labels")
+    each = F.explode(F.array(*[F.struct(F.lit(n).alias("k"), F.col(f"of_{n}").alias("cluster")) for n in COMPARED_K]))
+    return C.compare_clusterings(labels.select(*cols, each.alias("own")).select(*cols, "own.*"), cols, "k")
+
+
+def cluster_count_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """How well two to ten clusters fit each of the three point sets, to check the numbers in use."""
+    compared = [
+        _compared(*_incident_clustering(spark, root), INCIDENT_K, ["latitude", "longitude"]).withColumn("point_set", F.lit("incidents")),
+        _compared(*_tiering(spark, root), TIER_K, ["total_events"]).withColumn("point_set", F.lit("organizations")),
+        _compared(*_crime_clustering(spark, root), CRIME_K, ["lat", "lon"]).withColumn("point_set", F.lit("crimes")),
+    ]
+    found = compared[0].unionByName(compared[1]).unionByName(compared[2])
+    # A set without points has rows too.
+    sets = F.explode(F.array(*[F.lit(x) for x in ("incidents", "organizations", "crimes")]))
+    asked = spark.range(COMPARED_K.start, COMPARED_K.stop).select(sets.alias("point_set"), F.col("id").cast("int").alias("k"))
+    return asked.join(found, ["point_set", "k"], "left").select(
+        "point_set", "k", F.coalesce("centers", F.array().cast("array<array<double>>")).alias("centers"), F.coalesce("cost", F.lit(0.0)).alias("cost"), "silhouette"
+    )
+
+
 # ---------------------------------------------------------------------------
 # Oracles for the parts with one exact answer.
 

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from quarry.operators.prepare import conform, enrich, with_keys_in
 from quarry.operators.recommend import Recommender, fit_recommender, rmse, split_column
 from quarry.operators.reports import value_at_rank
+from quarry.operators.similar import most_similar
 from quarry.plans.reuse import once
-from quarry.session import cut_lineage, work_dir
+from quarry.session import cut_lineage, side_by_side, work_dir
 from quarry.sources.sinks import write_parquet
 from quarry.sources.tables import read_table
 
@@ -46,12 +47,18 @@ JOBS = [
     "recommendations_json",
     "recommender_service",
     "recommender_refit_gain",
+    "recommender_tuning",
+    "similar_movies",
 ]
 
 
 SEED = 1
 TEST_FRACTION = 0.2
 TOP_K = 10
+MODEL_RANKS = (5, 10, 20)
+REGULARIZATIONS = (0.01, 0.1, 1.0)
+# Users who must have rated both of two movies before their ratings are compared.
+MIN_COMMON_USERS = 5
 MOVIE_ATTRIBUTES = [
     "imdb_id", "spanish_title", "imdb_picture_url", "year", "rt_id",
     "rt_all_critics_rating", "rt_all_critics_num_reviews", "rt_all_critics_num_fresh",
@@ -155,6 +162,37 @@ def recommender_refit_gain(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([row], columns)
 
 
+def recommender_tuning(spark: SparkSession, root: str) -> DataFrame:
+    """Errors on held-out ratings for nine settings of the model, the best one marked."""
+    tagged, default = _holdout(spark, root)
+    rated = tagged.where(F.col("rating").isNotNull()).select("split", "user_id", "movie_id", "rating")
+    # Which rows can be scored depends on the training rows alone.
+    test = cut_lineage(default.known(rated.where("split = 'test'").drop("split")), "scorable_ratings")
+    train = cut_lineage(rated.where("split = 'train'").drop("split"), "training_ratings")
+
+    def error(setting: tuple[int, float]) -> float | None:
+        rank, regularization = setting
+        fitted = fit_recommender(train, "user_id", "movie_id", "rating", rank=rank, reg_param=regularization, seed=SEED)
+        return rmse(fitted.save(work_dir(spark, "tuned_model")).score(test), "rating", "prediction")
+
+    settings = [(rank, regularization) for rank in MODEL_RANKS for regularization in REGULARIZATIONS]
+    errors = side_by_side(error, settings)
+    best = min(range(len(settings)), key=lambda i: errors[i] or 0.0)
+    scored = test.count()
+    return spark.createDataFrame(
+        [(*setting, scored, errors[i], i == best) for i, setting in enumerate(settings)],
+        "model_rank int, regularization double, scored_rows bigint, rmse double, is_best boolean",
+    )
+
+
+# ---- movies alike ---------------------------------------------------------
+
+
+def similar_movies(spark: SparkSession, root: str) -> DataFrame:
+    """For every movie, the ten others whose ratings by the same users have the largest cosine."""
+    return most_similar(ratings(spark, root), "user_id", "movie_id", TOP_K, MIN_COMMON_USERS)
+
+
 # ---- the service ----------------------------------------------------------
 
 
@@ -293,3 +331,21 @@ SELECT r.movie_id, r.user_id, r.rating, m.title
 FROM ratings r JOIN movies m ON m.movie_id = r.movie_id
 WHERE r.movie_id IN (SELECT movie_id FROM rating_requests)
 """
+
+SIMILAR_MOVIES_SQL = """
+WITH latest AS (
+    SELECT user_id, movie_id, max_by(rating, (timestamp, rating)) AS rating
+    FROM ratings WHERE rating IS NOT NULL AND NOT isnan(rating) GROUP BY ALL),
+lengths AS (SELECT movie_id, sqrt(sum(rating * rating)) AS length FROM latest GROUP BY movie_id),
+pairs AS (
+    SELECT a.movie_id, b.movie_id AS similar_movie_id, sum(a.rating * b.rating) AS product, count(*) AS common_users
+    FROM latest a JOIN latest b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id
+    GROUP BY ALL HAVING count(*) >= 5),
+scored AS (
+    SELECT p.movie_id, similar_movie_id, round(product / (x.length * y.length), 9) AS similarity, common_users
+    FROM pairs p JOIN lengths x ON x.movie_id = p.movie_id JOIN lengths y ON y.movie_id = similar_movie_id
+    WHERE x.length > 0 AND y.length > 0)
+SELECT movie_id, CAST(row_number() OVER (PARTITION BY movie_id ORDER BY similarity DESC, similar_movie_id) AS INTEGER) AS rank,
+       similar_movie_id, similarity, common_users
+FROM scored QUALIFY rank <= 10
+"""

@@ -12,9 +12,15 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Iterable
+from multiprocessing.pool import ThreadPool
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+R = TypeVar("R")
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
@@ -69,6 +75,12 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
+def side_by_side(run: Callable[[T], R], inputs: Iterable[T], threads: int = 4) -> list[R]:
+    """``run`` on each input, several at a time: iterations of one small fit leave most of a cluster idle."""
+    with ThreadPool(threads) as pool:
+        return pool.map(run, inputs)
+
+
 def ship_by_value(module_name: str) -> None:
     """Send the functions of ``module_name`` to Python workers by value.
 

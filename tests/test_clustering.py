@@ -53,6 +53,50 @@ def test_fewer_distinct_points_than_k(spark):
     assert got == [(1.0, 0), (1.0, 0), (5.0, 1)]
 
 
+@pytest.mark.parametrize("totals", [[*range(1, 30), 10**6], [2**i for i in range(30)], [1] * 20 + [*range(2, 10), 10**9]])
+def test_skewed_totals_fill_all_clusters(spark, totals):
+    df = spark.createDataFrame([(float(t),) for t in totals], "x double")
+    rows = C.fit_clusters(df, ["x"], 7).assign(df).collect()
+    assert len({r.cluster for r in rows}) == 7
+    _assert_fixed_point(np.array([[r.x] for r in rows]), np.array([r.cluster for r in rows]))
+
+
+def test_compared_clusterings_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    points = np.vstack([rng.normal(size=(40, 2)) + 50, np.full((3, 2), 7.0), [[0.0, 0.0]]])
+    labels = {n: np.append(rng.integers(1, n, 43), 0) for n in (2, 3, 5)} | {1: np.zeros(44, int)}
+    rows = [(n, *map(float, p), int(c)) for n, own in labels.items() for p, c in zip(points, own)]
+    got = C.compare_clusterings(spark.createDataFrame(rows, "n int, x double, y double, cluster int"), ["x", "y"], "n")
+    found = {r.n: r for r in got.collect()}
+    for n, own in labels.items():
+        centres = {c: points[own == c].mean(axis=0) for c in set(own.tolist())}
+        assert np.allclose(found[n].centers, sorted(tuple(c) for c in centres.values()))
+        assert found[n].cost == pytest.approx(sum(((p - centres[c]) ** 2).sum() for p, c in zip(points, own.tolist())))
+        assert found[n].silhouette == (None if n == 1 else pytest.approx(_brute_silhouette(points, own)))
+
+
+@pytest.mark.parametrize("empty", [False, True])
+def test_sweep_compares_every_count_of_every_set(spark, sf0001, tmp_path, empty):
+    root = sf0001
+    if empty:
+        root = str(tmp_path)
+        for table in ("road_events", "crime_reports"):
+            spark.read.parquet(f"{sf0001}/{table}.parquet").limit(0).write.parquet(f"{root}/{table}.parquet")
+    rows = {(r.point_set, r.k): r for r in cj.cluster_count_sweep(spark, root).collect()}
+    assert sorted(rows) == [(s, k) for s in ("crimes", "incidents", "organizations") for k in range(2, 11)]
+    if empty:
+        assert all((r.centers, r.cost, r.silhouette) == ([], 0.0, None) for r in rows.values())
+        return
+    points = np.array([[r.lat, r.lon] for r in cj.crime_point_clusters(spark, root).collect()])
+    for k in range(2, 11):
+        centres = np.array(rows["crimes", k].centers)
+        squares = ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+        labels = squares.argmin(axis=1)
+        assert len(centres) == k and np.allclose(centres, [points[labels == c].mean(axis=0) for c in range(k)])
+        assert rows["crimes", k].cost == pytest.approx(squares.min(axis=1).sum())
+        assert rows["crimes", k].silhouette == pytest.approx(_brute_silhouette(points, labels))
+
+
 def test_single_cluster_silhouette_is_null(spark):
     df = spark.createDataFrame([(1.0, 0), (2.0, 0)], "x double, cluster int")
     row = C.silhouette(df, ["x"]).first()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.recommend import rmse
 from quarry.operators.reports import value_at_rank
+from quarry.operators.similar import most_similar
 from quarry.plans import recommender_jobs as rj
 
 
@@ -226,3 +227,27 @@ def test_value_at_rank(spark):
     values = [-(2**63), -5, -5, -1, 0, 0, 7, 65536, 2**40, 2**63 - 1]
     df = spark.createDataFrame([(v,) for v in values], "v bigint")
     assert [value_at_rank(df, "v", i) for i in range(1, 11)] == values
+
+
+def test_tuning_scores_the_same_rows_with_every_setting(spark, sf001):
+    rows = rj.recommender_tuning(spark, sf001).collect()
+    evaluated = rj.recommender_holdout_eval(spark, sf001).first()
+    assert {(r.model_rank, r.regularization) for r in rows} == {(n, x) for n in (5, 10, 20) for x in (0.01, 0.1, 1.0)}
+    assert {r.scored_rows for r in rows} == {evaluated.scored_rows}
+    assert [r.rmse for r in rows if r.is_best] == [min(r.rmse for r in rows)]
+    assert min(r.rmse for r in rows) < evaluated.baseline_rmse
+    assert next(r.rmse for r in rows if (r.model_rank, r.regularization) == (10, 0.1)) == pytest.approx(evaluated.rmse, rel=0.02)
+
+
+def test_similar_movies_match_sql(spark, sf001, odd):
+    for root in (sf001, odd):
+        assert_same_rows(rj.similar_movies(spark, root), duck_for(root), rj.SIMILAR_MOVIES_SQL, digits=9)
+
+
+def test_similar_items_of_odd_ratings(spark):
+    rows = [(u, m, r, t) for u in range(5) for m, r, t in ((1, 4.0, 1), (1, 2.0, 2), (1, 3.0, 2), (2, 3.0, 1), (3, 0.0, 1), (4, float("nan"), 1), (5, None, 1))]
+    rows += [(9, 1, 4.0, 1), (8, 6, 1.0, 1)]
+    got = most_similar(spark.createDataFrame(rows, "user_id long, movie_id long, rating double, timestamp long"), "user_id", "movie_id", 10, 5)
+    # Movie 1 has a sixth user; its latest ratings of 3 beat the earlier 4, and on a tie the 2.
+    cosine = round(5 * 9 / ((5 * 9 + 16) ** 0.5 * (5 * 9) ** 0.5), 9)
+    assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 2, cosine, 5), (2, 1, 1, cosine, 5)]
