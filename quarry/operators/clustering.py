@@ -173,16 +173,15 @@ def compare_clusterings(labelled: DataFrame, cols: Sequence[str], by: str, label
 
     own = F.filter("clusters", lambda c: c[label] == F.col(label))[0]
     others = F.filter("clusters", lambda c: c[label] != F.col(label))
-    placed = labelled.join(F.broadcast(known), by).select(
-        by,
-        F.size("clusters").alias("n"),
-        to_center(own).alias("cost"),
-        # Without the point itself, whose distance is 0.
-        F.try_divide(to_points(own) * own["size"], own["size"] - 1).alias("a"),
-        F.array_min(F.transform(others, to_points)).alias("b"),
+    # Without the point itself, whose distance is 0.
+    within = F.try_divide(to_points(own) * own["size"], own["size"] - 1)
+    nearest = F.array_min(F.transform(others, to_points))
+    score = F.coalesce(F.try_divide(nearest - within, F.greatest(nearest, within)), F.lit(0.0))
+    measured = (
+        labelled.join(F.broadcast(known), by)
+        .groupBy(by)
+        .agg(F.sum(to_center(own)).alias("cost"), F.avg(F.when(F.size("clusters") > 1, score)).alias("silhouette"))
     )
-    score = F.coalesce(F.try_divide(F.col("b") - F.col("a"), F.greatest("a", "b")), F.lit(0.0))
-    measured = placed.groupBy(by).agg(F.sum("cost").alias("cost"), F.avg(F.when(F.col("n") > 1, score)).alias("silhouette"))
     return known.join(measured, by).select(by, F.col("clusters.center").alias("centers"), "cost", "silhouette")
 
 
