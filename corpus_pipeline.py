@@ -4,12 +4,13 @@ A stage takes ``(spark, docs, root)`` and returns the documents it leaves, in
 the columns of ``documents``; the last returns training sequences.  Between
 stages the documents are written as Parquet and read again, so a lost executor
 never costs more than the stage at hand.  Documents are told apart by
-``doc_id``: rows that repeat an id stay or go together.
+``doc_id`` and text: a row delivered twice is one document, and different texts
+that share an id are documents of their own.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import exact_dedup, language_id, packing, simhash
@@ -19,10 +20,28 @@ from quarry.session import cut_lineage, work_dir
 from quarry.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``; further columns of both may share names."""
-    gone = cut_lineage(dropped.select(F.col("doc_id").alias("gone_id")), "dropped")
-    return docs.join(broadcast_if_small(gone), docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+def _kept_once(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``judged(doc_id, digest, kept)`` keeps, one of each id and digest.
+
+    ``judged`` has one row for each of ``docs``.  Of rows equal in both, the one with the
+    longest text stays.  Further columns of ``docs`` may have any name.
+    """
+    marks = judged.groupBy(F.col("doc_id").alias("marked_id"), F.col("digest").alias("marked_digest")).agg(
+        F.max("kept").alias("marked_kept"), F.count("*").alias("marked_rows")
+    )
+    marks = cut_lineage(marks.where("not marked_kept or marked_rows > 1"), "marked-documents")
+
+    def same(marked: DataFrame) -> Column:
+        return docs["doc_id"].eqNullSafe(marked["marked_id"]) & (exact_dedup.digest(docs["text"]) == marked["marked_digest"])
+
+    single = docs.join(broadcast_if_small(marks), same(marks), "left_anti")
+    repeated = marks.where("marked_kept")
+    if repeated.isEmpty():
+        return single
+    row = F.struct(F.char_length(docs["text"]).alias("length"), F.struct(*[docs[name] for name in docs.columns]).alias("doc"))
+    again = docs.join(broadcast_if_small(repeated), same(repeated)).select("marked_id", "marked_digest", row.alias("row"))
+    longest = again.groupBy("marked_id", "marked_digest").agg(F.max("row").alias("row"))
+    return single.unionByName(longest.select("row.doc.*"))
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -36,13 +55,14 @@ def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one document of each text, the longest original."""
     answers = exact_dedup.DigestIndex(spark, work_dir(spark, "digest-index")).add(docs)
-    return _without(docs, answers.where(~F.col("kept")))
+    return _kept_once(docs, answers.select("doc_id", F.unhex("text_sha256").alias("digest"), "kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    groups = simhash.near_duplicates(docs)
-    return _without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    keyed = docs.select(F.struct("doc_id", exact_dedup.digest(docs["text"]).alias("digest")).alias("key"), "text")
+    groups = simhash.near_duplicates(keyed, "key")
+    return _kept_once(docs, groups.select("doc_id.*", (F.col("doc_id") == F.col("component_id")).alias("kept")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

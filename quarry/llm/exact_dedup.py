@@ -7,8 +7,9 @@ appended.  A corpus can so grow batch by batch without re-reading old texts.
 
 Two texts are equal when they are identical after removing ASCII white space.
 Of equal texts in a batch the longest original stays, then the smallest id.  A
-null text counts as empty.  Rows that repeat an id are copies of one document
-and stay or go together; a null id is an id like any other.
+null text counts as empty.  Rows equal in id and text are answered alike: if one is
+kept, so are all, and whoever filters by the answers still has to reduce them to
+one.  A null id is an id like any other.
 """
 
 from __future__ import annotations

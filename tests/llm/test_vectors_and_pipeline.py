@@ -46,6 +46,24 @@ def test_stages_keep_the_columns_and_the_right_documents(spark, tmp_path):
     assert {i for r in sequences.collect() for i in r.doc_ids} == set(left[3])
 
 
+def test_one_row_of_each_text_stays_whatever_ids_repeat(spark, tmp_path):
+    fox = "the quick brown fox jumps over the lazy dog and runs through the green field until the sun goes down " * 8
+    sea = "a small boat left the harbour before dawn and came back with nets full of silver fish for the market " * 8
+    sky = "nobody had counted the stars above this village since the old teacher moved away to live by the coast " * 8
+    texts = [(1, fox), (1, fox), (1, fox + " "), (2, fox), (2, sea), (3, sky), (3, sea), (None, None), (None, None), (5, sky.replace("old", "OLD"))]
+    docs = spark.createDataFrame([(i, t, "en", None, 0, 9) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long, digest int")
+
+    def left(stage, rows):
+        kept = stage(spark, rows, str(tmp_path))
+        assert kept.columns == docs.columns
+        return kept, sorted(((r.doc_id or 0, r.text or "") for r in kept.collect()))
+
+    exact, rows = left(corpus_pipeline.drop_exact_copies, docs)
+    assert rows == sorted([(0, ""), (1, fox + " "), (2, sea), (3, sky), (5, sky.replace("old", "OLD"))])
+    assert left(corpus_pipeline.drop_near_copies, exact)[1] == [(0, ""), (1, fox + " "), (2, sea), (3, sky)]
+    assert left(corpus_pipeline.drop_near_copies, docs)[1] == [(0, ""), (1, fox + " "), (2, sea), (3, sky)]
+
+
 def test_empty_corpus_gives_no_sequences(spark, sf001, tmp_path):
     spark.read.parquet(f"{sf001}/documents.parquet").limit(0).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
