@@ -22,7 +22,8 @@ from quarry.session import cut_lineage
 
 TREES = 32
 BITS = 16
-#: A query climbs until it has met this many entries of all trees per vector of the shard.
+#: A query climbs until it has met this many entries of all trees per vector of the shard,
+#: without its own and those of its copies, which stand beside it in every tree.
 #: Texts and images have close neighbours and need far less; this much also finds the
 #: neighbours of vectors that are hardly closer to each other than to all the rest.
 ENTRIES = 1.25
@@ -81,8 +82,11 @@ def build(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "e
     )
 
 
-def _ranges(strings: np.ndarray, wanted: np.ndarray, entries: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each query and tree, the part of the sorted array it has met when it stops climbing."""
+def _ranges(strings: np.ndarray, wanted: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each query and tree, the part of the sorted array it has met when it stops climbing.
+
+    It has then met ``count`` vectors besides itself, or the whole shard.
+    """
     low = np.zeros(wanted.shape, np.int64)
     high = np.zeros(wanted.shape, np.int64)
     climbing = np.arange(len(wanted))
@@ -91,7 +95,12 @@ def _ranges(strings: np.ndarray, wanted: np.ndarray, entries: float) -> tuple[np
         for tree, array in enumerate(strings):
             low[climbing, tree] = np.searchsorted(array, prefix[:, tree], "left")
             high[climbing, tree] = np.searchsorted(array, prefix[:, tree] + (1 << dropped) - 1, "right")
-        climbing = climbing[(high - low)[climbing].sum(axis=1) < entries]
+        met = high - low
+        if not dropped:
+            copies = met.min(axis=1)
+        few = met.sum(axis=1) - TREES * copies < ENTRIES * (strings.shape[1] - copies)
+        # The entries of one tree are different vectors, one of them perhaps the query.
+        climbing = climbing[(few | (met.max(axis=1) <= count))[climbing]]
         if not len(climbing):
             break
     return low, high
@@ -106,7 +115,7 @@ def _search(count: int):
                 queries = np.frombuffer(row.queries).reshape(len(query_ids), -1)
                 strings = np.frombuffer(row.strings, np.int32).reshape(TREES, -1)
                 places = np.frombuffer(row.places, np.int32).reshape(TREES, -1)
-                low, high = _ranges(strings, _strings(queries, np.zeros(len(queries))), ENTRIES * len(ids))
+                low, high = _ranges(strings, _strings(queries, np.zeros(len(queries))), count)
                 found = []
                 for i, query in enumerate(queries):
                     met = np.zeros(len(ids), bool)

@@ -31,6 +31,22 @@ def test_vectors_without_a_direction_take_no_part(spark):
     assert vector_search.search(vector_search.build(vectors.limit(0)), vectors.limit(0)).count() == 0
 
 
+def test_queries_in_small_shards_and_among_copies_get_all_their_neighbours(spark):
+    rnd = np.random.default_rng(7)
+    # By number of components: tables of few vectors, and one in which 16 are copies.
+    tables = {8: rnd.standard_normal((12, 8)), 16: rnd.standard_normal((25, 16)), 24: rnd.standard_normal((30, 24)), 32: rnd.standard_normal((400, 32))}
+    tables[32][1:16] = tables[32][0]
+    rows = [(size * 1000 + i, (v / np.linalg.norm(v)).tolist()) for size, table in tables.items() for i, v in enumerate(table)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    queries = vectors.where("vec_id % 1000 = 0")
+    got = vector_search.search(vector_search.build(vectors), queries).toPandas()
+    for size, table in tables.items():
+        own = {i: np.array(v) for i, v in rows if i // 1000 == size}
+        others = sorted((i for i in own if i != size * 1000), key=lambda i: (-round(float(own[i] @ own[size * 1000]), 9), i))[:20]
+        found = got[got["query_id"] == size * 1000]["vec_id"].tolist()
+        assert len(found) == min(20, len(table) - 1) and len(set(found) & set(others)) >= 0.9 * len(others), size
+
+
 def test_stages_keep_the_columns_and_the_right_documents(spark, tmp_path):
     text = "the quick brown fox jumps over the lazy dog and runs through the green field until the sun goes down " * 8
     texts = [text, text + " ", None, "123", "un petit chat noir dort sur la table", text.replace("sun", "SUN")]
