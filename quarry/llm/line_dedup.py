@@ -7,6 +7,11 @@ line, near its own place.  So every distinct line is stored under its segments
 and looks up the substrings of its own that could be another line's segment,
 for each length in reach.  Only lines that meet this way are compared.
 
+In shorter lines a few edits change more of the meaning, so they may differ in one.
+Two such lines are equal once a character is taken out of the longer one, or at
+the same place out of both.  So they meet under what is left of them, and need no
+comparing.
+
 All steps are DataFrame expressions.  Lines travel as hashes; texts are read
 again only for lines that meet another one.
 """
@@ -21,8 +26,10 @@ from quarry.llm.sizes import broadcast_if_small, is_small
 from quarry.session import cut_lineage
 
 MAX_EDITS = 2
-#: Shorter lines repeat only if equal: a few edits turn any short line into any other.
+#: Shorter lines are near copies only if one edit apart.
 MIN_CHARS = 30
+#: Still shorter lines repeat only if equal: one edit turns many a word into another.
+SHORT_CHARS = 10
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -102,6 +109,26 @@ def near_lines(docs_lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int
     return stored.join(asking, (stored["key"] == asking["key"]) & (F.col("a") != F.col("b")) & close).select("a", "b")
 
 
+def near_short_lines(docs_lines: DataFrame, min_chars: int = SHORT_CHARS, below: int = MIN_CHARS) -> DataFrame:
+    """Links ``(a, b)`` that connect all lines one edit apart, the shorter of ``min_chars`` to ``below`` - 1 characters.
+
+    Lines that differ at the same place are all linked to one of them, so many
+    alike cost no more than their number.
+    """
+    size = F.char_length("line")
+    short = cut_lineage(docs_lines.where(size.between(min_chars, below)).select("line").distinct(), "short-lines")
+    left = F.transform(
+        F.sequence(F.lit(1), size),
+        lambda i: F.struct(i.alias("place"), F.md5(F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, size)).cast("binary")).alias("rest")),
+    )
+    cuts = short.select(_line_id().alias("id"), F.explode(left).alias("cut")).select("id", "cut.place", F.unhex("cut.rest").alias("rest"))
+    cuts = cut_lineage(cuts, "shortened-lines")
+    first = cuts.groupBy("place", "rest").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a <> last")
+    replaced = cuts.join(first, ["place", "rest"]).where("a <> id").select("a", F.col("id").alias("b"))
+    inserted = short.select(_line_id().alias("a")).join(cuts, F.col("a") == F.col("rest")).select("a", F.col("id").alias("b"))
+    return replaced.unionByName(inserted).distinct()
+
+
 def repeated_lines(
     docs: DataFrame,
     max_edits: int = MAX_EDITS,
@@ -111,13 +138,15 @@ def repeated_lines(
 ) -> DataFrame:
     """``(doc_id, line_no, first_doc, first_line)`` of every line that repeats an earlier one.
 
-    Lines connected by links of few edits form a group.  Of each group, the line
+    Lines connected by links of ``max_edits``, or of one edit where they are shorter
+    than ``min_chars``, form a group.  Of each group, the line
     that stands first in the document with the smallest id stays, and all others
     are returned with its place.  Blank lines never repeat.  Line numbers count
     from 0.  Null and empty texts have no lines.
     """
     all_lines = lines(docs, id_column, text_column)
-    groups = cut_lineage(components(near_lines(all_lines, max_edits, min_chars)), "line-groups")
+    links = near_lines(all_lines, max_edits, min_chars).unionByName(near_short_lines(all_lines, below=min_chars))
+    groups = cut_lineage(components(links), "line-groups")
     placed = all_lines.select("doc_id", "line_no", _line_id().alias("id"))
     several = placed.groupBy("id").count().where("count > 1").select("id")
     shared = several.join(groups.withColumnRenamed("node", "id"), "id", "full").select(

@@ -286,6 +286,30 @@ def test_all_lines_within_two_edits_are_linked(spark):
     assert got == expected
 
 
+def test_lines_of_all_lengths_repeat_within_their_edits(spark):
+    rnd = random.Random(9)
+    texts = set()
+    for size in [7, 8, 9, 10, 11, 12, 20, 27, 28, 29, 30, 31, 32, 33] * 2:
+        line = "".join(rnd.choices("abcdefghé", k=size))
+        for _ in range(4):
+            texts.add(line)
+            at = rnd.randrange(len(line))
+            line = line[:at] + rnd.choice(["", "x", "y", "xy"]) + line[at + rnd.randint(0, 1) :]
+    texts = sorted(texts)
+    first = list(range(len(texts)))
+    for _ in texts:
+        before = list(first)
+        for i, a in enumerate(texts):
+            for j, b in enumerate(texts[:i]):
+                shorter = min(len(a), len(b))
+                if first[i] != first[j] and distance(a, b) <= (2 if shorter >= 30 else 1 if shorter >= 10 else 0):
+                    first[i] = first[j] = min(first[i], first[j])
+        if first == before:
+            break
+    got = {r.doc_id: r.first_doc for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
+    assert got == {i: f for i, f in enumerate(first) if f != i}
+
+
 def test_the_first_of_repeated_lines_stays(spark):
     line = "A line that is long enough to have near copies."
     docs = documents(spark, [None, "", f"short\n{line}\n\nshort", f"own\n{line[:-1]}!", f"  {line}\nshort", LONG])
