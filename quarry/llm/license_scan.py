@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm import license_texts
+
 #: Everything but digits, letters and non-ASCII characters separates words; A-Z become lower case.
 _WORDS = bytes(
     c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256)
@@ -30,35 +32,21 @@ NOTICES = {
     "cc-by-nc": ["CC BY-NC"],
 }
 
-#: Wording by which whole licences and their notices are known.
+#: Whole licences, and longer notices that put a work under one.
 TEMPLATES = {
-    "mit": [
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-        'associated documentation files (the "Software"), to deal in the Software without restriction, including '
-        "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-        "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-        "following conditions: The above copyright notice and this permission notice "
-        "<<beginOptional>>(including the next paragraph)<<endOptional>> shall be included in all copies or "
-        "substantial portions of the Software."
-    ],
-    "isc": [
-        "Permission to use, copy, modify, and<<beginOptional>>/or<<endOptional>> distribute this software for any "
-        "purpose with or without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies."
-    ],
-    "bsd": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met: <<beginOptional>>1.<<endOptional>> Redistributions of source code "
-        "must retain the above copyright notice, this list of conditions and the following disclaimer."
-    ],
+    "mit": [license_texts.MIT, license_texts.MIT.replace("NONINFRINGEMENT", "NON-INFRINGEMENT")],
+    "isc": [license_texts.ISC],
+    "bsd": [license_texts.BSD, license_texts.BSD_4],
     "apache-2": [
         "Licensed under the Apache License, Version 2.0<<beginOptional>> (the \"License\"); you may not use "
-        "<<var:3>> except in compliance with the License<<endOptional>>"
+        "<<var:3>> except in compliance with the License<<endOptional>>",
+        license_texts.APACHE_2,
     ],
     "gpl-3": [
         "licensed under the <<beginOptional>>terms of the<<endOptional>> <<beginOptional>>GNU<<endOptional>> General "
         "Public License<<beginOptional>> as published by the Free Software Foundation<<endOptional>>"
-        "<<beginOptional>>, either<<endOptional>> version 3"
+        "<<beginOptional>>, either<<endOptional>> version 3",
+        license_texts.GPL_3,
     ],
     "cc-by-nc": ["licensed under <<beginOptional>>a Creative Commons<<endOptional>> <<var:2>> BY-NC <<beginOptional>>4.0<<endOptional>>"],
     "all-rights-reserved": ["<<beginOptional>>Copyright <<var:8>><<endOptional>> All rights reserved"],

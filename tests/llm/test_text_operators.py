@@ -193,6 +193,30 @@ def test_templates_allow_only_what_their_markup_says():
     assert found("use and by me is free") == found("use by one two three is free") == found("use by is") == []
 
 
+def test_a_licence_needs_all_its_mandatory_wording():
+    automaton = license_scan.TemplateAutomaton(license_scan.TEMPLATES)
+
+    def labels(text):
+        return {label for label, _, _ in automaton.matches(license_scan.words(text.encode()))}
+
+    def filled(template, holder):
+        return re.sub(r"<<var:\d+>>", holder, re.sub(r"<<(begin|end)Optional>>", "", template))
+
+    texts = license_scan.license_texts
+    licences = [("mit", texts.MIT), ("isc", texts.ISC), ("bsd", texts.BSD), ("bsd", texts.BSD_4), ("apache-2", texts.APACHE_2), ("gpl-3", texts.GPL_3)]
+    assert "advertising" in texts.BSD_4
+    for label, template in licences:
+        whole = filled(template, "the authors")
+        assert label in labels("Copyright\n" + whole + "\nmore")
+        assert label not in labels(whole.rstrip().rpartition(" ")[0]), label
+        middle = whole.index(" ", len(whole) // 2)
+        assert label not in labels(whole[:middle] + " unless told otherwise" + whole[middle:]), label
+    mit = filled(texts.MIT, "the authors or copyright holders")
+    assert labels(mit.replace("THE SOFTWARE IS PROVIDED", "The Software shall be used for Good, not Evil. THE SOFTWARE IS PROVIDED")) == set()
+    two_clauses = re.sub(r"<<beginOptional>><<beginOptional>>3.*?written permission\.<<endOptional>>", "", texts.BSD, flags=re.S)
+    assert "Neither" not in two_clauses and labels(filled(two_clauses, "the regents and contributors")) == {"bsd"}
+
+
 def test_notices_are_counted_at_every_place(spark, tmp_path):
     texts = [None, "", "under the MIT license; under the mit-license. Apache License, Version 2.0", "CC BY-NC", "éunder the mit license"]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
