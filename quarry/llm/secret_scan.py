@@ -4,6 +4,7 @@ The rules' regular expressions compile into a single automaton over bytes by
 subset construction and minimisation.  One pass over a text's bytes tells where a
 match of each rule ends; from there an automaton for the reversed rule walks back
 to the leftmost place where it can begin.  Matches of one rule don't overlap.
+What a rule's match goes on with, such as the lines of a key, is read from there.
 """
 
 from __future__ import annotations
@@ -25,20 +26,32 @@ class Rule:
     ``pattern`` is an ASCII regular expression of literals, classes, groups,
     ``|`` and quantifiers.  A match counts if its last group, or the whole match if
     there is none, has ``least`` characters or more; a shorter one still
-    keeps its characters from other matches of the rule.
+    keeps its characters from other matches of the rule.  The secret goes on with
+    what ``rest``, any regular expression of Python's, matches right after it.
     """
 
     kind: str
     pattern: str
     least: int = 1
     ignore_case: bool = False
+    rest: str = ""
 
 
+#: A line break, also one written as an escape in a string, and the next line's indent.
+_BREAK = r"[\x20\t]*+(?:\r?\n|(?:\\r)?\\n)[\x20\t]*+"
+#: A private key from its first line on: all up to its END line or, where that is missing, the
+#: header and the lines of base64.  In a text without line breaks, only long runs are told from words.
+KEY_LINES = (
+    r"(?:(?:(?!-----BEGIN\x20)[\s\S])*?-----END\x20[A-Z\x20]*PRIVATE\x20KEY-----"
+    rf"|(?:{_BREAK}[A-Za-z-]+:\x20[^\r\n\\]*+)*+"
+    rf"(?:(?:{_BREAK}|\s)*+[A-Za-z0-9+/]{{40,}}+=*+|{_BREAK}[A-Za-z0-9+/]++=*+(?=[\x20\t\r]*+(?:\n|\\|[\"']|\Z)))*+)"
+)
+
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 6, True),
     Rule("access", r"AKIA[A-Z0-9]+", 20),
     Rule("hex", r"[0-9a-f]{24,}", 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", rest=KEY_LINES),
     Rule("github", r"gh[pousr]_[A-Za-z0-9]+", 34),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]+", 20),
 )
@@ -215,6 +228,7 @@ class SecretAutomaton:
         #: The state from which a reversed rule can't match any more.
         self.dead = [_dead(table) for table in self.backward]
         self.exact = [re.compile(rule.pattern.encode(), re.I if rule.ignore_case else 0) for rule in self.rules]
+        self.rest = [re.compile(rule.rest.encode()) for rule in self.rules]
 
     def linked(self) -> list:
         """The combined automaton's first state as a list whose items are the next states' lists."""
@@ -252,10 +266,10 @@ class SecretAutomaton:
         for end, rules in self.ends(text, row):
             for rule in range(len(self.rules)):
                 if rules >> rule & 1 and (start := self.start(rule, text, end, floors[rule])) is not None:
-                    floors[rule] = end
                     match = self.exact[rule].fullmatch(text, start, end)
+                    floors[rule] = self.rest[rule].match(text, end).end()
                     if match and len(match[match.re.groups]) >= self.rules[rule].least:
-                        found.append((start, end, rule))
+                        found.append((start, floors[rule], rule))
         if not text.isascii():
             found = [(len(text[:a].decode()), len(text[:b].decode()), rule) for a, b, rule in found]
         return sorted(found, key=lambda span: (span[0], span[2]))

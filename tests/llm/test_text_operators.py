@@ -247,6 +247,23 @@ def test_spans_equal_those_of_a_regular_expression_engine():
         assert [s for s in automaton.spans(text.encode(), first) if s[2] < 3] == sorted(expected, key=lambda s: (s[0], s[2])), text
 
 
+def test_a_private_key_is_found_with_all_its_lines():
+    automaton = secret_scan.SecretAutomaton()
+    first, kind = automaton.linked(), [r.kind for r in secret_scan.RULES].index("private_key")
+    # Made-up keys, of random characters.
+    rnd = random.Random(11)
+    lines = ["".join(rnd.choices("ABCDEFGHabcdefgh0123456789+/", k=k)) for k in (64, 64, 64, 23)]
+    begin, end, body = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "\n".join(lines) + "="
+    head = "\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    keys = [f"{begin}\n{body}\n{end}", f"{begin}{head}{body}\n{end}", f"{begin}\n{body}", f"{begin}{head}{body}", begin]
+    keys += [keys[0].replace("\n", "\r\n"), keys[0].replace("\n", "\\n"), keys[2].replace("\n", "\\n"), keys[0].replace("\n", " "), keys[0].replace("\n", "\n    ")]
+    for key in keys:
+        for after in ["", "\nThe key ends here.", f"\n-----BEGIN CERTIFICATE-----\n{body}\n-----END CERTIFICATE-----"]:
+            text = f"é: {key}{after}\n\n{keys[0]}\n"
+            spans = [text[a:b] for a, b, rule in automaton.spans(text.encode(), first) if rule == kind]
+            assert spans == [key, keys[0]], text
+
+
 def test_secrets_of_odd_documents(spark):
     # A made-up token.
     docs = documents(spark, [None, "", "é ghp_" + "a1B2" * 9, LONG])
