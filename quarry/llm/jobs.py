@@ -11,12 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    collocations,
     exact_dedup,
     language_id,
     license_scan,
     line_dedup,
+    minhash,
     mixing,
     packing,
+    periodic_runs,
     secret_scan,
     simhash,
     token_counts,
@@ -157,3 +160,32 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     """Every document's text without lines that repeat an earlier one of the corpus."""
     docs = read_table(spark, root, "documents")
     return line_dedup.without_repeats(docs, line_dedup.repeated_lines(docs))
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of texts that share most of their four-word shingles."""
+    groups = minhash.near_duplicates(read_table(spark, root, "documents"), shingle_words=4)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repetition(docs: DataFrame) -> DataFrame:
+    """Where each document repeats the same words over and over, its longest run, and digests of runs and remaining text."""
+    found = periodic_runs.find_runs(docs)
+    # Longest first, then by start and period.
+    ordered = F.array_sort(F.transform("runs", lambda r: F.struct((-r["length"]).alias("shorter"), r["start"].alias("start"), r["period"].alias("period"), r["length"].alias("length"))))
+    longest = F.get(ordered, F.lit(0))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def typical_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together most, seen 100 times or more."""
+    found = collocations.best(collocations.collocations(read_table(spark, root, "documents")), 2000)
+    return found.select(F.col("language").alias("lang"), F.col("rank").cast("long").alias("rank"), "phrase", F.col("count").alias("a"), "l", "r", "n", "score")
