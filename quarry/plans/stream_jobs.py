@@ -93,8 +93,12 @@ def _ingested(spark: SparkSession, root: str) -> S.BatchStore:
 
 
 def _batched(spark: SparkSession, root: str, max_batches: int | None) -> S.BatchStore:
-    store = topic_store(spark, root, "stream_batches" if max_batches is None else f"stream_batches_{max_batches}")
-    S.run_batching(spark, *topic_source(spark, root), store, BATCH_SIZE, max_batches)
+    store = topic_store(spark, root, "counted_batches" if max_batches is None else f"counted_batches_{max_batches}")
+    partitions = None
+    if max_batches is not None:
+        # One narrow column tells when every partition has its batches, which saves reading and decoding the rest.
+        partitions = [r["partition"] for r in read_table(spark, root, "crime_messages").select("partition").distinct().collect()]
+    S.run_batching(spark, *topic_source(spark, root), store, BATCH_SIZE, max_batches, partitions)
     return store
 
 
@@ -141,8 +145,11 @@ def stream_to_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cluster_per_batch(spark: SparkSession, root: str) -> DataFrame:
-    """One seven-cluster model per count batch over the whole stream, short last batches included."""
-    return _clustered(S.read_batches(spark, _batched(spark, root, None)))
+    """One seven-cluster model per count batch over the whole stream, short last batches included.
+
+    Full batches never change, so each is clustered once and its labels are kept.
+    """
+    return S.once_per_batch(spark, _batched(spark, root, None), "clusters", _clustered, BATCH_SIZE)
 
 
 def batch_cluster_centers(spark: SparkSession, root: str) -> DataFrame:

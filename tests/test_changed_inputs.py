@@ -15,7 +15,7 @@ from quarry.plans import clustering_jobs, recommender_jobs
 
 def test_replaced_crime_reports_change_the_export(spark, sf0001, odd, tmp_path):
     for root in (sf0001, odd):
-        shutil.copy(f"{root}/crime_reports.parquet", f"{tmp_path}/crime_reports.parquet")
+        shutil.copyfile(f"{root}/crime_reports.parquet", f"{tmp_path}/crime_reports.parquet")
         assert_same_rows(clustering_jobs.crime_points_export(spark, str(tmp_path)), duck_for(root), clustering_jobs.CRIME_POINTS_EXPORT_SQL)
 
 
@@ -24,7 +24,7 @@ def asked(sf0001, tmp_path_factory):
     """The tables with requests for one known and for unknown ids, some beyond 32 bits."""
     root = tmp_path_factory.mktemp("asked")
     for name in ("ratings", "movies"):
-        shutil.copy(f"{sf0001}/{name}.parquet", root / f"{name}.parquet")
+        shutil.copyfile(f"{sf0001}/{name}.parquet", root / f"{name}.parquet")
     rows = pq.read_table(root / "ratings.parquet").to_pylist()
     titled = set(pq.read_table(root / "movies.parquet")["movie_id"].to_pylist())
     known = next(r for r in rows if r["rating"] is not None and r["movie_id"] in titled)

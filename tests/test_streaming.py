@@ -104,7 +104,7 @@ def test_a_growing_topic_is_taken_up_where_it_was_left(spark, sf001, tmp_path):
             [sys.executable, "-c", job, str(tmp_path), f"{tmp_path}/progress"], capture_output=True, text=True, check=True
         )
         stored.append(int(run.stdout.split()[-1]))
-    [progress] = glob.glob(f"{tmp_path}/progress/quarry/stream_batches-*")
+    [progress] = glob.glob(f"{tmp_path}/progress/quarry/counted_batches-*")
     assert len(glob.glob(f"{progress}/_checkpoint/commits/[0-9]")) == 2
     batches = S.read_batches(spark, S.BatchStore(progress))
     assert 0 < stored[0] < stored[1] == batches.count()
@@ -122,9 +122,58 @@ def test_a_message_behind_stored_batches_is_an_error(spark, tmp_path):
         deliver([0])
 
 
+def deliver(spark, topic, partition, offsets):
+    """Add a file of made-up points to a topic."""
+    rows = [("t", partition, o, None, f'"{o},{o % 9},{o % 7}\\n"'.encode(), None, 0) for o in offsets]
+    spark.createDataFrame(rows, TOPIC_MESSAGES).coalesce(1).write.mode("append").parquet(topic)
+
+
+def test_a_run_numbers_and_clusters_only_new_messages(spark, tmp_path):
+    store, topic = S.BatchStore(f"{tmp_path}/store"), f"{tmp_path}/topic"
+    clustered = []
+
+    def label(batches):
+        clustered.append(sorted({(r.partition, r.batch_no) for r in batches.collect()}))
+        return batches.withColumn("cluster", F.lit(len(clustered)))
+
+    def run():
+        S.run_batching(spark, "parquet", {"path": topic}, store, size=10)
+        labels = S.once_per_batch(spark, store, "labels", label, size=10).collect()
+        assert sorted((r.partition, r.offset, r.batch_no) for r in labels) == sorted((p, o, o // 10 + 1) for p, o in sent)
+        return set(glob.glob(f"{tmp_path}/store/batches/*/*/*.parquet"))
+
+    sent = [(0, o) for o in range(25)]
+    deliver(spark, topic, 0, range(25))
+    first = run()
+    assert clustered == [[(0, 1), (0, 2)], [(0, 3)]]
+    assert run() == first and clustered[2:] == [[(0, 3)]]
+    sent += [(0, o) for o in range(25, 31)] + [(4, o) for o in range(3)]
+    deliver(spark, topic, 0, range(25, 31))
+    deliver(spark, topic, 4, range(3))
+    # A run that was ended between writing its batches and its progress writes nothing twice.
+    S.run_batching(spark, "parquet", {"path": topic}, store, size=10)
+    [progress] = set(glob.glob(f"{store.progress}/run=*")) - {f"{store.progress}/run=0"}
+    os.rename(progress, f"{tmp_path}/lost")
+    added = run() - first
+    assert {os.path.dirname(f).split("batches/")[1] for f in added} == {"partition=0/batch_no=3", "partition=0/batch_no=4", "partition=4/batch_no=1"}
+    assert clustered[3:] == [[(0, 3)], [(0, 4), (4, 1)]]
+
+
+def test_a_bounded_consumer_leaves_later_files_unread(spark, tmp_path):
+    store, topic = S.BatchStore(f"{tmp_path}/store"), f"{tmp_path}/topic"
+    for i, part in enumerate([(0, range(8)), (1, range(4, 8)), (1, range(4)), (0, range(8, 16)), (1, range(8, 16))]):
+        deliver(spark, topic, *part)
+        for path in glob.glob(f"{topic}/part-*"):
+            if os.path.getmtime(path) > 1e9:
+                os.utime(path, (1000 + i, 1000 + i))  # files are read in this order
+    S.run_batching(spark, "parquet", {"path": topic, "maxFilesPerTrigger": "1"}, store, size=2, max_batches=3, partitions=[0, 1])
+    assert S.read_messages(spark, store).count() == 16  # the third file was needed: offsets 0 to 3 were still to come
+    assert sorted((r.partition, r.offset, r.batch_no) for r in S.read_batches(spark, store).collect()) == [(p, o, o // 2 + 1) for p in (0, 1) for o in range(6)]
+
+
 def test_replacing_a_single_file_topic_changes_the_result(spark, sf001, odd, tmp_path):
     for root in (sf001, odd):
-        shutil.copy(f"{root}/crime_messages.parquet", f"{tmp_path}/crime_messages.parquet")
+        shutil.copyfile(f"{root}/crime_messages.parquet", f"{tmp_path}/crime_messages.parquet")
         assert_same_rows(sj.stream_ingest(spark, str(tmp_path)), duck_for(root), sj.STREAM_INGEST_SQL)
 
 
