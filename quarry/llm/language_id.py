@@ -118,16 +118,17 @@ def classifier(prototypes: dict[str, np.ndarray]):
     alphabetical order wins.
     """
     languages = sorted(prototypes)
-    matrix = np.stack([prototypes[x] for x in languages], axis=1) if languages else None
+    matrix = np.stack([prototypes[x] for x in languages], axis=1).astype(np.float64) if languages else None
 
     @F.pandas_udf("language string, score double")
     def best(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in series:
             names, scores = [], []
             for i in range(0, len(texts), _TEXTS):
-                profile = profiles(list(texts[i : i + _TEXTS]))
+                profile = profiles(list(texts[i : i + _TEXTS])).astype(np.float64)
                 norm = np.linalg.norm(profile, axis=1)
-                cosine = profile @ matrix / np.maximum(norm, 1)[:, None] if languages else np.zeros((len(norm), 1))
+                # Rounded, since a product's last digits depend on where in the batch a text stands.
+                cosine = (profile @ matrix / np.maximum(norm, 1)[:, None]).round(9) if languages else np.zeros((len(norm), 1))
                 names += [languages[k] if languages and n else UNDETERMINED for k, n in zip(cosine.argmax(axis=1), norm)]
                 scores += np.clip(cosine.max(axis=1), 0, 1).tolist()
             yield pd.DataFrame({"language": names, "score": scores})

@@ -7,10 +7,13 @@ line, near its own place.  So every distinct line is stored under its segments
 and looks up the substrings of its own that could be another line's segment,
 for each length in reach.  Only lines that meet this way are compared.
 
-In shorter lines a few edits change more of the meaning, so they may differ in one.
-Two such lines are equal once a character is taken out of the longer one, or at
-the same place out of both.  So they meet under what is left of them, and need no
-comparing.
+In shorter lines an edit changes more of the meaning, so they may differ in one only, and
+the shortest not at all.  Lines with different digits are never near copies: dates,
+amounts and numbered lines say different things.  The digits are part of what lines are looked up
+by, so a long list of numbered lines costs no more than other lines.
+
+Of near copies, the line that stands first stays.  A line goes only if it is a near
+copy of one that stays, not by way of others.
 
 All steps are DataFrame expressions.  Lines travel as hashes; texts are read
 again only for lines that meet another one.
@@ -18,10 +21,12 @@ again only for lines that meet another one.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.components import components
 from quarry.llm.sizes import broadcast_if_small, is_small
 from quarry.session import cut_lineage
 
@@ -30,6 +35,9 @@ MAX_EDITS = 2
 MIN_CHARS = 30
 #: Still shorter lines repeat only if equal: one edit turns many a word into another.
 SHORT_CHARS = 10
+#: Rounds in which the first of near copies stays.  Where lines change little by little over a long
+#: stretch, each waits for the one before; after these rounds chance decides which of them stay.
+FIRST_ROUNDS = 8
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
@@ -47,11 +55,15 @@ def _line_id() -> Column:
     return F.unhex(F.md5(F.col("line").cast("binary")))
 
 
+def _digits(line: str) -> Column:
+    return F.regexp_replace(line, "[^0-9]+", "")
+
+
 def _keys(max_edits: int) -> list[tuple[Column, bool]]:
     """Keys under which a line looks others up; those marked true are also its own segments.
 
-    A key holds a segment's number, the length of the line it is cut from and its
-    characters.  A line looks up only lines up to ``max_edits`` shorter.  How far a
+    A key holds a segment's number, the length of the line it is cut from, its
+    characters and the line's digits.  A line looks up only lines up to ``max_edits`` shorter.  How far a
     segment can have moved is bounded by the edits left of it and right of it.
     """
     line, size, parts = F.col("line"), F.char_length("line"), max_edits + 1
@@ -63,27 +75,33 @@ def _keys(max_edits: int) -> list[tuple[Column, bool]]:
             end = F.floor(length * (i + 1) / parts).cast("int")
             for move in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1):
                 text = F.substring(line, start + move + 1, end - start)
-                found.append((F.xxhash64(F.lit(i), length, text), shorter == 0 and move == 0))
+                found.append((F.xxhash64(F.lit(parts), F.lit(i), length, text, "digits"), shorter == 0 and move == 0))
     return found
 
 
-def near_lines(docs_lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Links ``(a, b)`` between the ids of different lines at most ``max_edits`` apart."""
-    keys = _keys(max_edits)
+def near_lines(docs_lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS, short_chars: int = SHORT_CHARS) -> DataFrame:
+    """Links ``(a, b)`` between the ids of different lines with the same digits.
+
+    They are at most ``max_edits`` apart, or one where the shorter has fewer than
+    ``min_chars`` characters; it has ``short_chars`` at least.
+    """
+    size = F.char_length("line")
+    keys = [(F.when(size >= min_chars, key), own) for key, own in _keys(max_edits)]
+    if short_chars < min_chars:
+        keys += [(F.when(size <= min_chars, key), own) for key, own in _keys(1)]
     named = [(key.alias(f"key_{i}"), own) for i, (key, own) in enumerate(keys)]
     # Equal lines have equal keys, so a minimum keeps them and a line with very many copies is
     # one row per task.
     distinct = cut_lineage(
-        docs_lines.where(F.char_length("line") >= min_chars)
+        docs_lines.where(size >= min(short_chars, min_chars))
+        .withColumn("digits", _digits("line"))
         .select(_line_id().alias("id"), *[key for key, _ in named])
         .groupBy("id")
         .agg(*[F.min(f"key_{i}").alias(f"key_{i}") for i in range(len(named))]),
         "line-segments",
     )
-    rows = distinct.select(
-        F.xxhash64("id").alias("line_hash"),
-        F.explode(F.array(*[F.struct(F.col(f"key_{i}").alias("key"), F.lit(own).alias("own")) for i, (_, own) in enumerate(named)])).alias("at"),
-    ).select("at.key", "at.own", "line_hash")
+    at = F.explode(F.array(*[F.struct(F.col(f"key_{i}").alias("key"), F.lit(own).alias("own")) for i, (_, own) in enumerate(named)]))
+    rows = distinct.select(F.xxhash64("id").alias("line_hash"), at.alias("at")).select("at.key", "at.own", "line_hash").where("key is not null")
     # Few keys are a segment of one line and looked up by another; only their lines go on.
     shared = cut_lineage(
         rows.groupBy("key")
@@ -104,29 +122,38 @@ def near_lines(docs_lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int
     met = met.join(texts, "line_hash")
     stored = met.where("own").select("key", F.col("id").alias("a"), F.col("line").alias("line_a"))
     asking = met.select("key", F.col("id").alias("b"), F.col("line").alias("line_b"))
-    close = F.levenshtein("line_a", "line_b", max_edits).between(0, max_edits)
+    allowed = F.when(F.least(F.char_length("line_a"), F.char_length("line_b")) >= min_chars, max_edits).otherwise(1)
+    close = F.levenshtein("line_a", "line_b", max_edits).between(0, allowed) & (_digits("line_a") == _digits("line_b"))
     # Compared within the join, so that lines that merely share a segment never become rows.
-    return stored.join(asking, (stored["key"] == asking["key"]) & (F.col("a") != F.col("b")) & close).select("a", "b")
+    found = stored.join(asking, (stored["key"] == asking["key"]) & (F.col("a") != F.col("b")) & close)
+    return found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def near_short_lines(docs_lines: DataFrame, min_chars: int = SHORT_CHARS, below: int = MIN_CHARS) -> DataFrame:
-    """Links ``(a, b)`` that connect all lines one edit apart, the shorter of ``min_chars`` to ``below`` - 1 characters.
+def replaced_lines(links: DataFrame, places: DataFrame) -> DataFrame:
+    """``(id, by)``: lines that go, and the place of the linked line that stays for each.
 
-    Lines that differ at the same place are all linked to one of them, so many
-    alike cost no more than their number.
+    ``places(id, place)`` says where each line stands first.  A line stays if none
+    linked to it stays before it.
     """
-    size = F.char_length("line")
-    short = cut_lineage(docs_lines.where(size.between(min_chars, below)).select("line").distinct(), "short-lines")
-    left = F.transform(
-        F.sequence(F.lit(1), size),
-        lambda i: F.struct(i.alias("place"), F.md5(F.concat(F.substring("line", F.lit(1), i - 1), F.substring("line", i + 1, size)).cast("binary")).alias("rest")),
-    )
-    cuts = short.select(_line_id().alias("id"), F.explode(left).alias("cut")).select("id", "cut.place", F.unhex("cut.rest").alias("rest"))
-    cuts = cut_lineage(cuts, "shortened-lines")
-    first = cuts.groupBy("place", "rest").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a <> last")
-    replaced = cuts.join(first, ["place", "rest"]).where("a <> id").select("a", F.col("id").alias("b"))
-    inserted = short.select(_line_id().alias("a")).join(cuts, F.col("a") == F.col("rest")).select("a", F.col("id").alias("b"))
-    return replaced.unionByName(inserted).distinct()
+    for end in "ab":
+        links = links.join(places.select(F.col("id").alias(end), F.col("place").alias(f"place_{end}")), end)
+    links = cut_lineage(links, "placed-links")
+    gone = []
+    for turn in count():
+        order = [[F.col(f"place_{x}").alias("order")] if turn < FIRST_ROUNDS else [] for x in "ab"]
+        a, b = (
+            F.struct(*first, F.xxhash64(x).alias("chance"), F.col(x).alias("id"), F.col(f"place_{x}").alias("place"))
+            for first, x in zip(order, "ab")
+        )
+        ordered = links.select(F.least(a, b).alias("early"), F.greatest(a, b).alias("late"))
+        waiting = ordered.select(F.col("late.id").alias("id")).distinct()
+        decided = ordered.join(waiting, F.col("early.id") == F.col("id"), "left_anti")
+        gone.append(cut_lineage(decided.groupBy("late.id").agg(F.min("early.place").alias("by")), "replaced-lines"))
+        for end in "ab":
+            links = links.join(gone[-1].select(F.col("id").alias(end)), end, "left_anti")
+        links = cut_lineage(links, "open-links")
+        if links.isEmpty():
+            return reduce(DataFrame.unionByName, gone)
 
 
 def repeated_lines(
@@ -136,26 +163,26 @@ def repeated_lines(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """``(doc_id, line_no, first_doc, first_line)`` of every line that repeats an earlier one.
-
-    Lines connected by links of ``max_edits``, or of one edit where they are shorter
-    than ``min_chars``, form a group.  Of each group, the line
-    that stands first in the document with the smallest id stays, and all others
-    are returned with its place.  Blank lines never repeat.  Line numbers count
-    from 0.  Null and empty texts have no lines.
+    """``(doc_id, line_no, first_doc, first_line)`` of every line that repeats another one.
+
+    A line repeats an equal one that stands before it, or one with the same digits that is at
+    most ``max_edits`` away from it; one edit where either is shorter than ``min_chars``, and none below
+    ``SHORT_CHARS``.  First is what stands first in the document with the smallest id.  The line
+    that stays is returned as ``first_doc`` and ``first_line``, and is itself never returned.  Blank lines
+    never repeat.  Line numbers count from 0.  Null and empty texts have no lines.  Lines of rows equal
+    in id and text stand at the same places, so what stays in one stays in all.
     """
     all_lines = lines(docs, id_column, text_column)
-    links = near_lines(all_lines, max_edits, min_chars).unionByName(near_short_lines(all_lines, below=min_chars))
-    groups = cut_lineage(components(links), "line-groups")
+    links = cut_lineage(near_lines(all_lines, max_edits, min_chars), "near-lines")
     placed = all_lines.select("doc_id", "line_no", _line_id().alias("id"))
     several = placed.groupBy("id").count().where("count > 1").select("id")
-    shared = several.join(groups.withColumnRenamed("node", "id"), "id", "full").select(
-        "id", F.coalesce("component", "id").alias("group_id")
-    )
-    members = cut_lineage(placed.join(cut_lineage(shared, "shared-lines"), "id").select("doc_id", "line_no", "group_id"), "shared-places")
-    first = members.groupBy("group_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"))
+    linked = links.select(F.explode(F.array("a", "b")).alias("id"))
+    shared = cut_lineage(several.unionByName(linked).distinct(), "shared-lines")
+    members = cut_lineage(placed.join(shared, "id"), "shared-places")
+    places = cut_lineage(members.groupBy("id").agg(F.min(F.struct("doc_id", "line_no")).alias("place")), "first-places")
+    first = places.join(replaced_lines(links, places), "id", "left").select("id", F.coalesce("by", "place").alias("first"))
     return (
-        members.join(cut_lineage(first, "first-places"), "group_id")
+        members.join(cut_lineage(first, "lines-that-stay"), "id")
         .where(~F.struct("doc_id", "line_no").eqNullSafe(F.col("first")))
         .select("doc_id", "line_no", F.col("first.doc_id").alias("first_doc"), F.col("first.line_no").alias("first_line"))
     )
@@ -173,5 +200,6 @@ def without_repeats(docs: DataFrame, repeats: DataFrame, id_column: str = "doc_i
     rows = docs.select(F.col(id_column).alias("doc_id"), F.split(text_column, "\n").alias("lines"))
     none = F.array().cast("array<int>")
     found = rows.join(dropped, F.col("doc_id").eqNullSafe(F.col("repeat_id")), "left").withColumn("dropped", F.coalesce("dropped", none))
-    kept = F.filter("lines", lambda line, i: ~F.array_contains("dropped", i))
+    places = F.when(F.size("lines") > 0, F.sequence(F.lit(0), F.size("lines") - 1))
+    kept = F.when(F.size("dropped") > 0, F.transform(F.array_except(places, "dropped"), lambda i: F.get("lines", i))).otherwise(F.col("lines"))
     return found.select("doc_id", F.array_join(kept, "\n").alias("text"), F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), "dropped")

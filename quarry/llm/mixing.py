@@ -25,9 +25,14 @@ SEED = 1
 MAX_EPOCHS = 4
 
 
-def words(text_column: str = "text") -> Column:
-    """A document's size: its words and one token for its end."""
-    return F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long") + 1
+def tokens(text_column: str = "text") -> Column:
+    """A document's size in tokens, about, and one for its end.
+
+    Four characters of ASCII or one other count as a token.  Byte-pair vocabularies
+    make more or fewer of a text, but by nearly the same factor in all languages, also
+    those written without spaces.
+    """
+    return F.regexp_count(F.coalesce(text_column, F.lit("")), F.lit(r"[\x21-\x7E]{1,4}|[^\x00-\x7F]")).cast("long") + 1
 
 
 def _order(epoch: Column, seed: int) -> Column:
@@ -40,20 +45,24 @@ def budgets(leaves: DataFrame, depth: int, weights: Sequence[Mapping[str, float]
 
     Among siblings in ascending order of capacity per weight, each is full if the
     budget left by those before it gives it more than it can use; the others share
-    what the full ones leave.
+    what the full ones leave.  A node of weight 0, or less, and all below it get nothing.
     """
     levels = [f"level_{i}" for i in range(depth)]
+
+    def weight(i: int) -> Column:
+        known = F.create_map(*[F.lit(x) for pair in weights[i].items() for x in pair]) if weights[i] else None
+        return F.greatest(F.coalesce(known[F.col(levels[i])], F.lit(1.0)) if weights[i] else F.lit(1.0), F.lit(0.0)).cast("double")
+
+    usable = F.when(F.least(F.lit(1.0), *[weight(i) for i in range(depth)]) > 0, F.col("tokens") * max_epochs).otherwise(0)
     shared = leaves.groupBy().agg(total.alias("budget"))
     for i in range(depth):
-        known = F.create_map(*[F.lit(x) for pair in weights[i].items() for x in pair]) if weights[i] else None
-        weight = F.coalesce(known[F.col(levels[i])], F.lit(1.0)) if weights[i] else F.lit(1.0)
-        nodes = leaves.groupBy(*levels[: i + 1]).agg((F.sum("tokens") * max_epochs).cast("double").alias("capacity")).withColumn("weight", weight.cast("double"))
+        nodes = leaves.groupBy(*levels[: i + 1]).agg(F.sum(usable).cast("double").alias("capacity")).withColumn("weight", weight(i))
         nodes = nodes.join(shared, levels[:i]) if i else nodes.join(F.broadcast(shared))
         siblings = Window.partitionBy(*levels[:i])
-        ranked = siblings.orderBy(F.col("capacity") / F.col("weight"), levels[i])
+        ranked = siblings.orderBy(F.coalesce(F.try_divide("capacity", "weight"), F.lit(0.0)), levels[i])
         before = F.coalesce(F.sum("capacity").over(ranked.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         others = F.sum("weight").over(ranked.rowsBetween(Window.currentRow, Window.unboundedFollowing))
-        nodes = nodes.withColumn("rate", (F.col("budget") - before) / others)
+        nodes = nodes.withColumn("rate", F.coalesce(F.try_divide(F.col("budget") - before, others), F.lit(0.0)))
         nodes = nodes.withColumn("full", F.col("capacity") <= F.col("rate") * F.col("weight"))
         rate = F.max(F.when(~F.col("full"), F.col("rate"))).over(siblings)
         nodes = nodes.withColumn("budget", F.when(F.col("full"), F.col("capacity")).otherwise(rate * F.col("weight")))
@@ -75,13 +84,13 @@ def mix(
 
     ``levels`` gives each document's node at every level from the root down, and
     ``weights`` the relative weights of nodes by name at each level; a node not
-    named has weight 1.  The budget is ``budget_share`` of the corpus' tokens.
+    named has weight 1, and one of weight 0 is left out.  The budget is ``budget_share`` of the corpus' tokens.
     ``doc`` holds all columns of the input.  A null at any level is a node named
     by the empty string.  Rows that repeat an id are read equally often.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     path = [F.coalesce(level.cast("string"), F.lit("")).alias(name) for level, name in zip(levels, names)]
-    sizes = words() if size is None else size
+    sizes = tokens() if size is None else size
     rows = cut_lineage(docs.select(*path, F.col(id_column).alias("id"), sizes.alias("tokens")), "document-sizes")
     leaves = rows.groupBy(*names).agg(F.sum("tokens").alias("tokens"))
     shares = budgets(leaves, len(levels), weights, F.sum("tokens") * budget_share, max_epochs)

@@ -142,6 +142,31 @@ def test_shortages_go_to_siblings_before_ancestors(spark):
     assert {(r.level_0, r.level_1): round(r.budget, 6) for r in got.collect()} == {("a", "x"): 10, ("a", "y"): 280, ("b", "x"): 50, ("b", "y"): 60}
 
 
+def size(text):
+    return len(re.findall(r"[\x21-\x7E]{1,4}|[^\x00-\x7F]", text or "")) + 1
+
+
+def test_nodes_of_weight_zero_are_left_out(spark):
+    leaves = spark.createDataFrame(
+        [("a", "x", 10), ("a", "y", 1000), ("b", "x", 50), ("c", "x", 60)], "level_0 string, level_1 string, tokens long"
+    )
+    got = mixing.budgets(leaves, 2, [{"b": 0.0}, {"y": 0}], F.lit(40.0), 1)
+    assert {(r.level_0, r.level_1): round(r.budget, 6) for r in got.collect()} == {("a", "x"): 10, ("a", "y"): 0, ("b", "x"): 0, ("c", "x"): 30}
+    none = mixing.mix(documents(spark, ODD), [F.col("lang")], [{"en": 0}])
+    assert {r.copies for r in none.collect()} == {0}
+
+
+def test_sizes_follow_the_tokenizer_in_all_scripts(spark):
+    tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
+    texts = [
+        "The quick brown fox jumps over the lazy dog, and nobody in the village knew what to make of it. " * 3,
+        "Der schnelle braune Fuchs springt über den faulen Hund, und niemand im Dorf wusste davon. " * 3,
+        "今天天气很好，我们去公园散步。孩子们在草地上踢足球，老人坐在长椅上聊天。" * 3,
+    ]
+    for r in documents(spark, texts).select("text", mixing.tokens().alias("size")).collect():
+        assert r["size"] == size(r.text) and 0.45 < r["size"] / len(tokenizer.encode(r.text).ids) < 1.5
+
+
 def test_mix_meets_each_leafs_budget_within_one_document(spark):
     rnd = random.Random(2)
     texts = [None, ""] + ["w " * rnd.randint(1, 30) for _ in range(600)]
@@ -149,8 +174,8 @@ def test_mix_meets_each_leafs_budget_within_one_document(spark):
     docs = documents(spark, texts, langs)
     mixed = mixing.mix(docs, [F.col("lang")], [{"de": 2.0}], max_epochs=3).cache()
     assert mixed.count() == len(texts) and mixed.select("doc.*").columns == docs.columns
-    total = sum(len((t or "").split()) + 1 for t in texts)
-    own = {lang: sum(len((t or "").split()) + 1 for t, x in zip(texts, langs) if x == lang) for lang in (None, "en", "de")}
+    total = sum(size(t) for t in texts)
+    own = {lang: sum(size(t) for t, x in zip(texts, langs) if x == lang) for lang in (None, "en", "de")}
     assert own[None] == 1  # the null language is a leaf of its own, and full
     left = total - 3
     de = min(left * 2 / 3, 3 * own["de"])
@@ -321,34 +346,49 @@ def test_all_lines_within_two_edits_are_linked(spark):
             line = line[:at] + rnd.choice(["", "x", "yz"]) + line[at + rnd.randint(0, 1) :]
     texts = sorted(texts)
     rows = line_dedup.lines(documents(spark, texts))
-    got = {tuple(sorted((bytes(r.a), bytes(r.b)))) for r in line_dedup.near_lines(rows, min_chars=6).collect()}
+    got = {tuple(sorted((bytes(r.a), bytes(r.b)))) for r in line_dedup.near_lines(rows, min_chars=6, short_chars=6).collect()}
     ids = {t: hashlib.md5(t.encode()).digest() for t in texts}
     expected = {tuple(sorted((ids[a], ids[b]))) for a in texts for b in texts if a < b and min(len(a), len(b)) >= 6 and distance(a, b) <= 2}
     assert got == expected
 
 
+def near(a, b):
+    shorter = min(len(a), len(b))
+    edits = 2 if shorter >= 30 else 1 if shorter >= 10 else 0
+    return re.sub("[^0-9]", "", a) == re.sub("[^0-9]", "", b) and distance(a, b) <= edits
+
+
 def test_lines_of_all_lengths_repeat_within_their_edits(spark):
     rnd = random.Random(9)
     texts = set()
-    for size in [7, 8, 9, 10, 11, 12, 20, 27, 28, 29, 30, 31, 32, 33] * 2:
-        line = "".join(rnd.choices("abcdefghé", k=size))
+    for size in [7, 9, 10, 11, 20, 28, 29, 30, 31, 33] * 2:
+        line = "".join(rnd.choices("abcdefghé1", k=size))
         for _ in range(4):
             texts.add(line)
             at = rnd.randrange(len(line))
-            line = line[:at] + rnd.choice(["", "x", "y", "xy"]) + line[at + rnd.randint(0, 1) :]
+            line = line[:at] + rnd.choice(["", "x", "y", "xy", "2"]) + line[at + rnd.randint(0, 1) :]
     texts = sorted(texts)
-    first = list(range(len(texts)))
-    for _ in texts:
-        before = list(first)
-        for i, a in enumerate(texts):
-            for j, b in enumerate(texts[:i]):
-                shorter = min(len(a), len(b))
-                if first[i] != first[j] and distance(a, b) <= (2 if shorter >= 30 else 1 if shorter >= 10 else 0):
-                    first[i] = first[j] = min(first[i], first[j])
-        if first == before:
-            break
+    stay = []
+    for i, text in enumerate(texts):
+        if not any(near(texts[j], text) for j in stay):
+            stay.append(i)
     got = {r.doc_id: r.first_doc for r in line_dedup.repeated_lines(documents(spark, texts)).collect()}
-    assert got == {i: f for i, f in enumerate(first) if f != i}
+    assert set(got) == set(range(len(texts))) - set(stay) and len(got) > 10
+    assert all(first in stay and near(texts[first], texts[i]) for i, first in got.items())
+
+
+def test_numbers_dates_and_code_lines_stay(spark):
+    lines = [f"{text}{i:04}" for text in ("Opening 2021-08-", "The quarterly report of the committee has page ", "x = rows[") for i in range(700)]
+    docs = documents(spark, ["\n".join(lines), lines[5], lines[900] + "!"])
+    got = line_dedup.repeated_lines(docs).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 0, 0, 5), (2, 0, 0, 900)]
+
+
+def test_a_text_of_very_many_lines_loses_its_repeats(spark):
+    text = "\n".join(f"line {i % 50_000}" for i in range(100_000))
+    docs = documents(spark, [text])
+    [row] = line_dedup.without_repeats(docs, line_dedup.repeated_lines(docs)).collect()
+    assert row.text == "\n".join(f"line {i}" for i in range(50_000)) and row.n_lines == 100_000
 
 
 def test_the_first_of_repeated_lines_stays(spark):
