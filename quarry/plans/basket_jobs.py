@@ -20,7 +20,8 @@ from quarry.functions.dates import month_day_year
 from quarry.operators import baskets as B
 from quarry.session import cut_lineage, work_dir
 from quarry.sources.sinks import write_parquet
-from quarry.sources.tables import read_table
+from quarry.sources.sql import query
+from quarry.sources.tables import literal_table, read_table
 
 # Jobs this module offers, by name.
 JOBS = [
@@ -37,6 +38,7 @@ JOBS = [
     "basket_rule_mining",
     "cancelled_basket_rules",
     "basket_completion_eval",
+    "typed_cart_advice",
 ]
 
 
@@ -125,6 +127,44 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
     return B.sweep(patterns, THRESHOLDS)
 
 
+DESCRIPTIONS_OF_CODES = """
+SELECT stock_code AS suggested_code, array_sort(collect_set(description)) AS descriptions
+FROM {lines} WHERE array_contains(:codes, stock_code) GROUP BY stock_code
+"""
+
+
+def advise(lines: DataFrame, carts: DataFrame, patterns: B.Patterns, thresholds: list[tuple[float, float]]) -> DataFrame:
+    """What the rules at each (support, confidence) pair suggest for a few ``carts(cart_id, items)``, and what those items are.
+
+    One row per cart, pair and suggested code, with every description that ``lines`` record for the code.
+    """
+    advice = None
+    for support, confidence in thresholds:
+        done = B.complete(carts, patterns.at_support(support).rules(confidence), "cart_id")
+        rows = done.select(
+            "cart_id", "items", F.lit(support).alias("min_support"), F.lit(confidence).alias("min_confidence"), F.explode("prediction").alias("suggested_code")
+        )
+        advice = rows if advice is None else advice.unionByName(rows)
+    advice = cut_lineage(advice, "cart_advice")
+    # As few as the items that a few carts can lead to.
+    codes = [row[0] for row in advice.select("suggested_code").distinct().collect()]
+    described = query(lines.sparkSession, DESCRIPTIONS_OF_CODES, {"lines": lines}, {"codes": codes or [""]})
+    none = F.array().cast("array<string>")
+    return advice.join(described, "suggested_code", "left").select(
+        "cart_id", "items", "min_support", "min_confidence", "suggested_code", F.coalesce("descriptions", none).alias("descriptions")
+    )
+
+
+def typed_cart_advice(spark: SparkSession, root: str) -> DataFrame:
+    """Advice for three carts typed in by hand: the item on most invoices, the next two, and the next three."""
+    basket_df, patterns = mined(spark, root, LOW_SUPPORT)
+    counts = basket_df.select(F.explode("items").alias("code")).groupBy("code").count()
+    codes = [row["code"] for row in counts.orderBy(F.desc("count"), "code").limit(6).collect()]
+    typed = [("0", codes[:1]), ("1", codes[1:3]), ("2", codes[3:])]
+    carts = literal_table(spark, typed, "cart_id string, items array<string>")
+    return advise(invoice_lines(spark, root), carts, patterns, [(SUPPORT, CONFIDENCE), (LOW_SUPPORT, LOW_CONFIDENCE)])
+
+
 def describe_probe_items(spark: SparkSession, root: str) -> DataFrame:
     """Every description each code in the probe carts has on invoice lines."""
     codes = cart_sets(spark, root).select(F.explode("items").alias("stock_code")).where(F.col("stock_code").isNotNull())
