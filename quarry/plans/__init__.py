@@ -9,10 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job by name, for the command-line runner."""
-    from quarry.plans import basket_jobs, clustering_jobs, inputs, recommender_jobs, road_reports, stream_jobs
+    from quarry.plans import (
+        arriving_points,
+        basket_jobs,
+        clustering_jobs,
+        customer_jobs,
+        inputs,
+        later_ratings,
+        open_events,
+        recommender_jobs,
+        road_reports,
+        stream_jobs,
+    )
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (inputs, road_reports, basket_jobs, clustering_jobs, recommender_jobs, stream_jobs):
+    modules = (inputs, road_reports, open_events, basket_jobs, customer_jobs, clustering_jobs, recommender_jobs, later_ratings, stream_jobs, arriving_points)
+    for module in modules:
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

@@ -85,12 +85,18 @@ def _exists(spark: SparkSession, path: str, schema: str, *by: str) -> None:
 
 
 def run_ingest(
-    spark: SparkSession, fmt: str, options: Mapping[str, str], store: BatchStore, enough: Callable[[], bool] | None = None
+    spark: SparkSession,
+    fmt: str,
+    options: Mapping[str, str],
+    store: BatchStore,
+    enough: Callable[[], bool] | None = None,
+    prepare: Callable[[DataFrame], DataFrame] = decode,
 ) -> None:
     """Store everything available on the topic that isn't stored yet.
 
     ``enough`` is asked before each micro-batch; once it says so, this and all later
-    micro-batches stay unread, for another run to go on with.
+    micro-batches stay unread, for another run to go on with.  ``prepare`` makes the stored
+    rows of the messages; it may add columns to those of :func:`decode`.
     """
     _exists(spark, store.messages, MESSAGE_SCHEMA, "micro_batch", "accepted")
     unread = []
@@ -99,7 +105,7 @@ def run_ingest(
         if enough is not None and enough():
             unread.append(number)
             raise RuntimeError("enough messages are stored")  # the only way to leave a micro-batch to another run
-        decode(messages).write.partitionBy("accepted").mode("overwrite").parquet(f"{store.messages}/micro_batch={number}")
+        prepare(messages).write.partitionBy("accepted").mode("overwrite").parquet(f"{store.messages}/micro_batch={number}")
 
     query = (
         subscribe(spark, fmt, options)

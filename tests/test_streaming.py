@@ -16,6 +16,7 @@ from oracle_compare import assert_same_rows, duck_for
 from pyspark.sql import functions as F
 
 from quarry.functions.messages import decode_point, encode_point_line
+from quarry.plans import arriving_points, clustering_jobs
 from quarry.plans import stream_jobs as sj
 from quarry.sources.schemas import TOPIC_MESSAGES
 from quarry.streaming import batches as S
@@ -171,6 +172,25 @@ def test_a_bounded_consumer_leaves_later_files_unread(spark, tmp_path):
     assert sorted((r.partition, r.offset, r.batch_no) for r in S.read_batches(spark, store).collect()) == [(p, o, o // 2 + 1) for p in (0, 1) for o in range(6)]
 
 
+def test_arriving_points_get_the_nearest_cluster_of_the_reports(spark, sf0001, tmp_path):
+    topic = pq.read_table(os.path.join(sf0001, "crime_messages.parquet")).sort_by("offset")
+    shutil.copyfile(f"{sf0001}/crime_reports.parquet", f"{tmp_path}/crime_reports.parquet")
+    os.makedirs(f"{tmp_path}/crime_messages.parquet")
+    before = None
+    for i, part in enumerate((topic.slice(0, 100), topic.slice(100))):
+        pq.write_table(part, f"{tmp_path}/crime_messages.parquet/part-{i}.parquet")
+        got = arriving_points.crime_stream_labels(spark, str(tmp_path)).toPandas()
+        assert before is None or len(got.merge(before)) == len(before)  # earlier labels stay as they were
+        before = got
+    centers = clustering_jobs.crime_cluster_centers(spark, str(tmp_path)).toPandas().sort_values("cluster")[["center_lat", "center_lon"]].to_numpy()
+    assert len(got) == sj.stream_ingest(spark, sf0001).count()
+    located = got.dropna(subset=["lat", "lon"])
+    distances = np.hypot(*(located[["lat", "lon"]].to_numpy()[:, None] - centers[None]).transpose(2, 0, 1))
+    assert np.allclose(located.distance, distances.min(axis=1)) and (located.cluster == distances.argmin(axis=1)).all()
+    assert np.allclose(located[["center_lat", "center_lon"]], centers[located.cluster.astype(int)])
+    assert got[got.lat.isna() | got.lon.isna()][["cluster", "center_lat", "distance"]].isna().all(axis=None)
+
+
 def test_replacing_a_single_file_topic_changes_the_result(spark, sf001, odd, tmp_path):
     for root in (sf001, odd):
         shutil.copyfile(f"{root}/crime_messages.parquet", f"{tmp_path}/crime_messages.parquet")
