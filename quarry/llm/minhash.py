@@ -8,11 +8,11 @@ Jaccard similarity, for short texts too.  Bins are joined to 32 bands of four.
 Texts that agree in a band share a bucket: of pairs with a similarity of 0.8,
 fewer than one in ten million never do.
 
-Within a bucket, texts aren't compared pair by pair.  Each is compared with one
-centre, so a bucket costs as many comparisons as it has texts.  Texts that are
-linked need no further comparison, as only groups are asked for.  A few more
-rounds with other centres follow for buckets whose texts are still in several groups.  What
-is left then is compared with all texts outside its own group, so that no link is lost.
+Within a bucket, texts aren't compared pair by pair, but with a few centres.  Texts that
+are linked need no further comparison, as only groups are asked for.  Buckets whose texts
+are still in several groups go on to rounds with more and more centres, which by then only
+few texts have to meet.  What is left at the end is compared with all texts outside its own
+group, so that no link is lost.
 
 Comparisons use the complete shingle sets.  Texts with equal sets are one text.
 """
@@ -36,8 +36,8 @@ SHINGLE_WORDS = 5
 #: In hundredths.
 MIN_SIMILARITY = 80
 BINS, BAND = 128, 4
-#: Rounds in which the texts of a bucket are compared with one centre.
-STARS = 2
+#: About how many texts of a bucket are centres in each round; a bucket with fewer is then done.
+CENTERS = (2, 8, 32, 128)
 #: Texts of which more than this many of 128 one-bit bins differ are less than 0.8 alike: 13 are
 #: expected to differ at 0.8, and more than 38 in one of a billion such pairs.
 MAX_DIFFERENT = 38
@@ -125,32 +125,33 @@ def _groups(members: DataFrame, sets: DataFrame, min_similarity: int) -> DataFra
     ``members(key, text)`` says which texts are in which buckets.
     """
     links = groups = None
-    for turn in range(STARS + 1):
+    done = 1
+    # Drawn alike in all buckets, so that these agree on their centres.
+    luck = F.shiftrightunsigned(F.xxhash64("text.digest"), 11) / F.lit(float(1 << 53))
+    for centers in (*CENTERS, None):
         if groups is None:
             placed = members.withColumn("group", F.col("text.digest"))
         else:
             placed = members.join(broadcast_if_small(groups), F.col("text.digest") == F.col("node"), "left")
             placed = placed.select("key", "text", F.coalesce("component", "text.digest").alias("group"))
-        # The centre is drawn anew in each round, with the same luck in all buckets, so that buckets agree on it.
-        luck = F.struct(F.xxhash64(F.lit(turn), "text.digest").alias("luck"), "text", "group")
-        buckets = placed.groupBy("key").agg(F.min(luck).alias("center"), F.min("group").alias("low"), F.max("group").alias("high"))
-        open_buckets = cut_lineage(buckets.where("low <> high").select("key", "center.text", "center.group"), "open-buckets")
-        if open_buckets.isEmpty():
+        buckets = placed.groupBy("key").agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+        unsettled = cut_lineage(buckets.where((F.col("low") != F.col("high")) & (F.col("texts") > done)).select("key", "texts"), "open-buckets")
+        if unsettled.isEmpty():
             break
-        if turn < STARS:
-            one = open_buckets.select("key", F.col("text").alias("one"), F.col("group").alias("one_group"))
-            other = placed
+        placed = cut_lineage(placed.join(broadcast_if_small(unsettled), "key"), "open-members")
+        if centers is not None:
+            one, other = placed.where(luck * F.col("texts") < centers), placed
+            done = centers
         else:
             # Most texts of a bucket are in one group by now: only those outside it look for further links.
-            counts = placed.join(open_buckets.select("key"), "key", "left_semi").groupBy("key", "group").count()
-            main = counts.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
-            other = cut_lineage(placed.join(main, "key"), "open-members")
-            one = other.where("group <> main").select("key", F.col("text").alias("one"), F.col("group").alias("one_group"))
-            # Of two such texts, one asks the other.
-            other = other.select("key", "text", "group", (F.col("group") == F.col("main")).alias("settled"))
+            counts = placed.groupBy("key", "group").count()
+            main = cut_lineage(counts.groupBy("key").agg(F.max_by("group", F.struct("count", "group")).alias("main")), "main-groups")
+            other = placed.join(main, "key").withColumn("settled", F.col("group") == F.col("main"))
+            one = other.where("not settled")
+        one = one.select("key", F.col("text").alias("one"), F.col("group").alias("one_group"))
         met = one.join(other, "key").where((F.col("group") != F.col("one_group")) & _could_match("one", "text", min_similarity))
-        if turn == STARS:
-            met = met.where("settled or one.digest < text.digest")
+        if centers is None:
+            met = met.where("settled or one.digest < text.digest")  # of two such texts, one asks the other
         ends = (F.least("one.digest", "text.digest").alias("a"), F.greatest("one.digest", "text.digest").alias("b"))
         found = _alike(cut_lineage(met.select(*ends).distinct(), "candidate-pairs"), sets, min_similarity)
         links = found if links is None else links.unionByName(found)
