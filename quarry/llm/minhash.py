@@ -38,6 +38,8 @@ MIN_SIMILARITY = 80
 BINS, BAND = 128, 4
 #: About how many texts of a bucket are centres in each round; a bucket with fewer is then done.
 CENTERS = (2, 8, 32, 128)
+#: Shingle hashes that are sent to every task: 32 MB.
+SMALL_HASHES = 4_000_000
 #: Texts of which more than this many of 128 one-bit bins differ are less than 0.8 alike: 13 are
 #: expected to differ at 0.8, and more than 38 in one of a billion such pairs.
 MAX_DIFFERENT = 38
@@ -105,11 +107,19 @@ def _shingle_sets(shingle_words: int) -> Column:
 
 
 def _alike(pairs: DataFrame, sets: DataFrame, min_similarity: int) -> DataFrame:
-    """The ``pairs(a, b)`` whose complete sets are at least ``min_similarity`` hundredths alike."""
-    left, right = (sets.select(F.col("digest").alias(x), F.col("hashes").alias(f"set_{x}")) for x in "ab")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    either = F.size("set_a") + F.size("set_b") - common
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= min_similarity * either).select("a", "b")
+    """``(a, b)``: the ``pairs(one, text)`` whose complete sets are at least ``min_similarity`` hundredths alike."""
+    # Few texts are compared with many, so theirs are the sets that every task gets, and no pair carries a set through a shuffle.
+    few = cut_lineage(sets.join(pairs.select(F.col("one").alias("digest")).distinct(), "digest", "left_semi"), "centre-sets")
+    hashes = few.agg(F.coalesce(F.sum(F.size("hashes")), F.lit(0))).first()[0]
+    few = few.select(F.col("digest").alias("one"), F.col("hashes").alias("set_one"))
+    common = F.size(F.array_intersect("set_one", "set_text"))
+    either = F.size("set_one") + F.size("set_text") - common
+    return (
+        pairs.join(sets.select(F.col("digest").alias("text"), F.col("hashes").alias("set_text")), "text")
+        .join(F.broadcast(few) if hashes <= SMALL_HASHES else few, "one")
+        .where(100 * common >= min_similarity * either)
+        .select(F.least("one", "text").alias("a"), F.greatest("one", "text").alias("b"))
+    )
 
 
 def _could_match(a: str, b: str, min_similarity: int) -> Column:
@@ -152,7 +162,7 @@ def _groups(members: DataFrame, sets: DataFrame, min_similarity: int) -> DataFra
         met = one.join(other, "key").where((F.col("group") != F.col("one_group")) & _could_match("one", "text", min_similarity))
         if centers is None:
             met = met.where("settled or one.digest < text.digest")  # of two such texts, one asks the other
-        ends = (F.least("one.digest", "text.digest").alias("a"), F.greatest("one.digest", "text.digest").alias("b"))
+        ends = (F.col("one.digest").alias("one"), F.col("text.digest").alias("text"))
         found = _alike(cut_lineage(met.select(*ends).distinct(), "candidate-pairs"), sets, min_similarity)
         links = found if links is None else links.unionByName(found)
         links = cut_lineage(links, "near-copies")
