@@ -1,6 +1,7 @@
 """Market baskets: item sets per invoice, frequent itemsets, association rules, completion.
 
-Itemsets are mined with MLlib's parallel FP-growth.  Everything after the
+Frequent itemsets are grown item by item, each size counted by one distributed
+aggregation, so no task holds a tree of the baskets.  Everything after the
 mining works on exact integer frequencies with DataFrame joins:
 
 * a rule ``X -> y`` comes from a frequent set ``S = X + {y}`` joined to the
@@ -19,14 +20,17 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.arrays import sorted_set
 from quarry.session import cut_lineage
 
+#: Itemsets that are sent to every task: some tens of MB.
+SMALL_SETS = 500_000
+
 
 def collect_items(lines: DataFrame, id_col: str, item_col: str, items: str = "items") -> DataFrame:
     """One row per id with the item of every line whose item is not null, repeats kept, sorted."""
@@ -80,38 +84,36 @@ class Patterns:
         return Patterns(self.itemsets.where(F.col("freq") >= m), self.n_baskets, min_support, m)
 
 
-def mine(
-    basket_df: DataFrame, min_support: float, items: str = "items", partitions: int | None = None, least: int = 1
-) -> Patterns:
+def mine(basket_df: DataFrame, min_support: float, items: str = "items", least: int = 1) -> Patterns:
     """Mine all itemsets contained in at least ``ceil(min_support * N)`` of the N baskets, and in ``least`` of them.
 
     Every basket counts in N, empty ones included.  Arrays must hold distinct
-    items (as :func:`baskets` makes them).  ``partitions`` is the number of
-    item groups FP-growth mines in parallel; by default the cluster's
-    parallelism.  The
-    returned itemsets are lazy: materialise them before several uses.
+    items (as :func:`baskets` makes them).
+
+    Sets grow by one item at a time, in sorted order.  ``held`` says how many baskets hold
+    a frequent set together with which later items that can extend it.
     """
     n = basket_df.count()
-    m = max(min_count(min_support, n), least)
-    if n == 0:  # nothing to mine
-        empty = basket_df.sparkSession.createDataFrame([], "items array<string>, freq bigint")
-        return Patterns(empty, 0, min_support, m)
-    # FP-growth rounds min_support * n up in floating point; ask for half a
-    # basket less so its threshold is exactly m, then filter on m itself.
-    fp_support = max((m - 0.5) / n, 0.0)
-    spark = basket_df.sparkSession
-    parallelism = spark.sparkContext.defaultParallelism
-    transactions = basket_df.select(F.col(items)).where(F.col(items).isNotNull())
-    # FP-growth emits each basket's conditional transactions from the task that
-    # reads it; a table coalesced into a few partitions would do all of that in a
-    # few tasks.
-    transactions = transactions.repartition(parallelism)
-    fp = FPGrowth(itemsCol=items, minSupport=fp_support, minConfidence=1.0, numPartitions=partitions or parallelism)
-    model = fp.fit(transactions)
-    itemsets = model.freqItemsets.select(
-        F.array_sort(F.col("items")).alias("items"), F.col("freq").cast("bigint").alias("freq")
-    ).where(F.col("freq") >= m)
-    return Patterns(itemsets, n, min_support, m)
+    m = max(min_count(min_support, n), least, 1)
+    none = F.array().cast("array<string>")
+    # Small tables lie in few files, but each of their rows makes many sets to count.
+    tasks = basket_df.sparkSession.sparkContext.defaultParallelism
+    held = basket_df.repartition(tasks).select(none.alias("set"), F.array_sort(items).alias("rest"), F.lit(1).cast("bigint").alias("baskets"))
+    levels = []
+    while True:
+        longer = held.select("set", F.explode("rest").alias("next"), "baskets").groupBy("set", "next").agg(F.sum("baskets").alias("freq"))
+        longer = cut_lineage(longer.where(F.col("freq") >= m), "itemsets_of_a_size")
+        levels.append(longer.select(F.concat("set", F.array("next")).alias("items"), "freq"))
+        sets = longer.count()
+        if not sets:
+            break
+        nexts = longer.groupBy("set").agg(F.array_sort(F.collect_list("next")).alias("nexts"))
+        nexts = F.broadcast(nexts) if sets <= SMALL_SETS else nexts
+        kept = held.join(nexts, "set").select("set", F.array_intersect("nexts", "rest").alias("rest"), "baskets").where(F.size("rest") > 1)
+        grown = kept.select("set", "rest", "baskets", F.posexplode("rest").alias("at", "next")).where(F.col("at") < F.size("rest") - 1)
+        grown = grown.select(F.concat("set", F.array("next")).alias("set"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "baskets")
+        held = cut_lineage(grown.groupBy("set", "rest").agg(F.sum("baskets").alias("baskets")).repartition(tasks), "held_itemsets")
+    return Patterns(reduce(DataFrame.unionByName, levels), n, min_support, m)
 
 
 def rules_from_itemsets(itemsets: DataFrame, n_baskets: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Market-basket jobs over retail invoice lines.
 
-Invoices become item sets; FP-growth mines the itemsets reaching a minimum
+Invoices become item sets; from them come the itemsets reaching a minimum
 support; single-consequent rules follow from their exact frequencies; rules
 complete existing invoices and new carts.  The four mining thresholds used
 in practice are (support, confidence) = (0.5, 0.6), (0.05, 0.06),

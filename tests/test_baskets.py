@@ -147,3 +147,11 @@ def test_completion_against_brute_force(spark):
         finally:
             spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
         assert got == expected
+
+
+def test_itemsets_with_shuffled_extensions(spark, monkeypatch):
+    rng = random.Random(5)
+    baskets = [sorted(set(rng.choices("abcdefghij", k=rng.randint(0, 9)))) for _ in range(60)]
+    monkeypatch.setattr(B, "SMALL_SETS", 0)
+    got = {tuple(r["items"]): r.freq for r in B.mine(_basket_df(spark, baskets), 0.1).itemsets.collect()}
+    assert got == _brute_itemsets(baskets, 6)
