@@ -9,6 +9,7 @@ import pytest
 from oracle_compare import assert_same_rows, duck_for
 from pyspark.sql import functions as F
 
+from quarry.operators import recommend
 from quarry.operators.recommend import rmse
 from quarry.operators.reports import value_at_rank
 from quarry.operators.similar import most_similar
@@ -251,3 +252,12 @@ def test_similar_items_of_odd_ratings(spark):
     # Movie 1 has a sixth user; its latest ratings of 3 beat the earlier 4, and on a tie the 2.
     cosine = round(5 * 9 / ((5 * 9 + 16) ** 0.5 * (5 * 9) ** 0.5), 9)
     assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 2, cosine, 5), (2, 1, 1, cosine, 5)]
+
+
+def test_training_deletes_its_shuffle_files_on_the_way(spark, monkeypatch):
+    fits, als = [], recommend.ALS
+    monkeypatch.setattr(recommend, "ALS", lambda **settings: fits.append(als(**settings)) or fits[-1])
+    rated = spark.createDataFrame([(u, m, float(1 + (u + m) % 5)) for u in range(8) for m in range(6)], "user_id long, movie_id long, rating double")
+    assert recommend.fit_recommender(rated, "user_id", "movie_id", "rating").item_vectors().count() == 6
+    assert spark.sparkContext.getCheckpointDir()
+    assert 0 < fits[0].getCheckpointInterval() < fits[0].getMaxIter() / 2
