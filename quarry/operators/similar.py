@@ -7,6 +7,20 @@ from pyspark.sql import functions as F
 
 from quarry.session import cut_lineage
 
+#: About how many pairs one task makes and sums up: some hundreds of MB.
+PAIRS = 3_000_000
+
+
+def _dealt(rated: DataFrame) -> DataFrame:
+    """``rated(user, item, ..)`` dealt by user, so that no task's share leads to many more than ``PAIRS`` pairs of items.
+
+    The pairs outgrow the rows they come from, so the rows' size says nothing about a task's memory.
+    """
+    sizes = rated.groupBy("user").agg(F.count("*").alias("items"))
+    pairs = sizes.agg(F.coalesce(F.sum(F.col("items") * (F.col("items") - 1)), F.lit(0))).first()[0] // 2
+    tasks = max(rated.sparkSession.sparkContext.defaultParallelism, -(-pairs // PAIRS))
+    return rated.repartition(tasks, "user")
+
 
 def most_similar(
     ratings: DataFrame, user: str, item: str, count: int, min_common: int, rating: str = "rating", time: str = "timestamp"
@@ -32,7 +46,7 @@ def most_similar(
         .where((F.col("length") > 0) & (F.col("users") >= min_common)),
         "rated_items",
     )
-    usable = latest.join(items, item).select(F.col(user).alias("user"), F.col(item).alias("item"), "value", "length")
+    usable = _dealt(latest.join(items, item).select(F.col(user).alias("user"), F.col(item).alias("item"), "value", "length"))
     a, b = usable.alias("a"), usable.alias("b")
     pairs = (
         a.join(b, (F.col("a.user") == F.col("b.user")) & (F.col("a.item") < F.col("b.item")))

@@ -9,7 +9,7 @@ import pytest
 from oracle_compare import assert_same_rows, duck_for
 from pyspark.sql import functions as F
 
-from quarry.operators import recommend
+from quarry.operators import recommend, similar
 from quarry.operators.recommend import rmse
 from quarry.operators.reports import value_at_rank
 from quarry.operators.similar import most_similar
@@ -254,6 +254,13 @@ def test_similar_items_of_odd_ratings(spark):
     assert sorted(tuple(r) for r in got.collect()) == [(1, 1, 2, cosine, 5), (2, 1, 1, cosine, 5)]
 
 
+def test_tasks_share_the_pairs_of_similar_items(spark, monkeypatch):
+    monkeypatch.setattr(similar, "PAIRS", 100)
+    rated = spark.createDataFrame([(u, m) for u in range(90) for m in range(20)], "user long, item long")
+    # 190 pairs a user.
+    assert similar._dealt(rated).rdd.getNumPartitions() == 171
+
+
 def test_training_deletes_its_shuffle_files_on_the_way(spark, monkeypatch):
     fits, als = [], recommend.ALS
     monkeypatch.setattr(recommend, "ALS", lambda **settings: fits.append(als(**settings)) or fits[-1])
