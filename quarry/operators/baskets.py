@@ -109,8 +109,9 @@ def mine(basket_df: DataFrame, min_support: float, items: str = "items", least:
             break
         nexts = longer.groupBy("set").agg(F.array_sort(F.collect_list("next")).alias("nexts"))
         nexts = F.broadcast(nexts) if sets <= SMALL_SETS else nexts
-        kept = held.join(nexts, "set").select("set", F.array_intersect("nexts", "rest").alias("rest"), "baskets").where(F.size("rest") > 1)
-        grown = kept.select("set", "rest", "baskets", F.posexplode("rest").alias("at", "next")).where(F.col("at") < F.size("rest") - 1)
+        kept = held.join(nexts, "set").select("set", F.array_intersect("nexts", "rest").alias("rest"), "baskets")
+        # The outer form needs no filter on "rest", for which Spark would work out each intersection again.
+        grown = kept.select("set", "rest", "baskets", F.posexplode_outer("rest").alias("at", "next")).where(F.col("at") < F.size("rest") - 1)
         grown = grown.select(F.concat("set", F.array("next")).alias("set"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "baskets")
         held = cut_lineage(grown.groupBy("set", "rest").agg(F.sum("baskets").alias("baskets")).repartition(tasks), "held_itemsets")
     return Patterns(reduce(DataFrame.unionByName, levels), n, min_support, m)

@@ -155,3 +155,18 @@ def test_itemsets_with_shuffled_extensions(spark, monkeypatch):
     monkeypatch.setattr(B, "SMALL_SETS", 0)
     got = {tuple(r["items"]): r.freq for r in B.mine(_basket_df(spark, baskets), 0.1).itemsets.collect()}
     assert got == _brute_itemsets(baskets, 6)
+
+
+def test_shared_items_are_worked_out_once(spark, monkeypatch, capsys):
+    cut_lineage = B.cut_lineage
+
+    def explained(df, name):
+        if name == "held_itemsets":
+            df.explain()
+        return cut_lineage(df, name)
+
+    monkeypatch.setattr(B, "cut_lineage", explained)
+    patterns = B.mine(spark.createDataFrame([(["a", "b", "c"],), (["a", "b"],)], "items array<string>"), 0.5)
+    assert patterns.itemsets.count() == 7
+    plans = capsys.readouterr().out
+    assert plans.count("array_intersect(") == plans.count("== Physical Plan ==") > 0
