@@ -1,8 +1,8 @@
 """Market baskets: item sets per invoice, frequent itemsets, association rules, completion.
 
-Frequent itemsets are grown item by item, each size counted by one distributed
-aggregation, so no task holds a tree of the baskets.  Everything after the
-mining works on exact integer frequencies with DataFrame joins:
+Frequent itemsets are grown item by item.  Each task counts a size's sets within
+its part of the baskets, and a distributed aggregation adds the counts up.
+Everything after the mining works on exact integer frequencies with DataFrame joins:
 
 * a rule ``X -> y`` comes from a frequent set ``S = X + {y}`` joined to the
   frequency of ``X`` and of ``{y}``;
@@ -22,14 +22,20 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.arrays import sorted_set
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, ship_by_value
 
-#: Itemsets that are sent to every task: some tens of MB.
+#: Frequent items that are sent to every task: some tens of MB.
 SMALL_SETS = 500_000
+#: Most entries of a task's table of frequent items by baskets, and of its table of counted pairs.
+ENTRIES = 20_000_000
+#: Baskets that are worth a task of their own.
+BASKETS = 10_000
 
 
 def collect_items(lines: DataFrame, id_col: str, item_col: str, items: str = "items") -> DataFrame:
@@ -90,31 +96,69 @@ def mine(basket_df: DataFrame, min_support: float, items: str = "items", least:
     Every basket counts in N, empty ones included.  Arrays must hold distinct
     items (as :func:`baskets` makes them).
 
-    Sets grow by one item at a time, in sorted order.  ``held`` says how many baskets hold
-    a frequent set together with which later items that can extend it.
+    Sets grow by one item at a time.  Two frequent sets that differ only in their last item
+    are counted together, from a table that says which of a part's baskets hold which item, so
+    the work grows with the number of baskets and not with the pairs of items in a long one.
     """
     n = basket_df.count()
     m = max(min_count(min_support, n), least, 1)
-    none = F.array().cast("array<string>")
-    # Small tables lie in few files, but each of their rows makes many sets to count.
-    tasks = basket_df.sparkSession.sparkContext.defaultParallelism
-    held = basket_df.repartition(tasks).select(none.alias("set"), F.array_sort(items).alias("rest"), F.lit(1).cast("bigint").alias("baskets"))
+    singles = basket_df.select(F.explode(items).alias("item")).groupBy("item").agg(F.count("*").alias("freq")).where(F.col("freq") >= m)
+    singles = cut_lineage(singles.select("item", "freq", F.monotonically_increasing_id().alias("number")), "frequent_items")
+    tasks = 2 * basket_df.sparkSession.sparkContext.defaultParallelism
+    frequent = singles.count()
+    parts = max(1, -(-n * frequent // ENTRIES), min(tasks, n // BASKETS))
+    numbered = basket_df.select(F.monotonically_increasing_id().alias("basket"), items)
+    shared = F.array_intersect(items, "_frequent")
+    # The outer form needs no filter on the shared items, for which Spark would work them out again.
+    held = numbered.crossJoin(F.broadcast(singles.agg(F.collect_list("item").alias("_frequent")))).select("basket", F.explode_outer(shared).alias("item"))
+    held = held.join(F.broadcast(singles) if frequent <= SMALL_SETS else singles, "item")
+    held = cut_lineage(held.select(F.pmod(F.xxhash64("basket"), F.lit(parts)).cast("int").alias("part"), "basket", "number"), "held_itemsets")
     levels = []
+    longer = singles.select(F.array().cast("array<bigint>").alias("set"), F.col("number").alias("next"))
     while True:
-        longer = held.select("set", F.explode("rest").alias("next"), "baskets").groupBy("set", "next").agg(F.sum("baskets").alias("freq"))
-        longer = cut_lineage(longer.where(F.col("freq") >= m), "itemsets_of_a_size")
-        levels.append(longer.select(F.concat("set", F.array("next")).alias("items"), "freq"))
-        sets = longer.count()
-        if not sets:
+        alike = longer.groupBy("set").agg(F.array_sort(F.collect_list("next")).alias("nexts")).where(F.size("nexts") > 1)
+        alike = cut_lineage(alike.withColumn("id", F.monotonically_increasing_id()), "sets_to_extend")
+        if alike.isEmpty():
             break
-        nexts = longer.groupBy("set").agg(F.array_sort(F.collect_list("next")).alias("nexts"))
-        nexts = F.broadcast(nexts) if sets <= SMALL_SETS else nexts
-        kept = held.join(nexts, "set").select("set", F.array_intersect("nexts", "rest").alias("rest"), "baskets")
-        # The outer form needs no filter on "rest", for which Spark would work out each intersection again.
-        grown = kept.select("set", "rest", "baskets", F.posexplode_outer("rest").alias("at", "next")).where(F.col("at") < F.size("rest") - 1)
-        grown = grown.select(F.concat("set", F.array("next")).alias("set"), F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"), "baskets")
-        held = cut_lineage(grown.groupBy("set", "rest").agg(F.sum("baskets").alias("baskets")).repartition(tasks), "held_itemsets")
-    return Patterns(reduce(DataFrame.unionByName, levels), n, min_support, m)
+        pairs = _pairs_held(held, alike, parts).groupBy("id", "one", "other").agg(F.sum("baskets").alias("freq")).where(F.col("freq") >= m)
+        longer = pairs.join(alike, "id").select(F.concat("set", F.array("one")).alias("set"), F.col("other").alias("next"), "freq")
+        longer = cut_lineage(longer, "itemsets_of_a_size")
+        levels.append(longer.select(F.concat("set", F.array("next")).alias("set"), "freq"))
+    itemsets = singles.select(F.array("item").alias("items"), "freq")
+    if levels:
+        numbers = reduce(DataFrame.unionByName, levels).select("set", "freq", F.explode("set").alias("number"))
+        named = numbers.join(singles.select("number", "item"), "number").groupBy("set", "freq").agg(F.array_sort(F.collect_list("item")).alias("items"))
+        itemsets = itemsets.unionByName(named.select("items", "freq"))
+    return Patterns(itemsets, n, min_support, m)
+
+
+def _pairs_held(held: DataFrame, alike: DataFrame, parts: int) -> DataFrame:
+    """How many baskets of each part hold a set of ``alike(id, set, nexts)`` and two of its ``nexts``: (id, one, other, baskets)."""
+    ship_by_value(__name__)
+    most = ENTRIES
+
+    def counted(mine: pd.DataFrame, sets: pd.DataFrame) -> pd.DataFrame:
+        found = [(np.empty(0, np.int64),) * 4]
+        numbers, rows = np.unique(mine["number"].to_numpy(), return_inverse=True)
+        baskets, columns = np.unique(mine["basket"].to_numpy(), return_inverse=True)
+        holds = np.zeros((len(numbers), len(baskets)), bool)
+        holds[rows, columns] = True
+        for id, whole, nexts in zip(sets["id"], sets["set"], sets["nexts"]):
+            if not np.isin(whole, numbers).all():
+                continue
+            nexts = nexts[np.isin(nexts, numbers)]
+            within = np.flatnonzero(holds[np.searchsorted(numbers, whole)].all(axis=0))
+            table = holds[np.ix_(np.searchsorted(numbers, nexts), within)].astype(np.float32)
+            step = max(1, most // max(1, len(nexts)))
+            for start in range(0, len(nexts), step):
+                both = np.triu(table[start : start + step] @ table[start:].T, 1)
+                one, other = np.nonzero(both)
+                found.append((np.full(len(one), id), nexts[start + one], nexts[start + other], both[one, other].astype(np.int64)))
+        return pd.DataFrame(dict(zip(["id", "one", "other", "baskets"], map(np.concatenate, zip(*found)))))
+
+    copies = alike.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    left, right = (side.repartitionById(parts, "part").groupBy("part") for side in (held, copies))
+    return left.cogroup(right).applyInPandas(counted, "id long, one long, other long, baskets long")
 
 
 def rules_from_itemsets(itemsets: DataFrame, n_baskets: int) -> DataFrame:

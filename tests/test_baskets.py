@@ -170,3 +170,19 @@ def test_shared_items_are_worked_out_once(spark, monkeypatch, capsys):
     assert patterns.itemsets.count() == 7
     plans = capsys.readouterr().out
     assert plans.count("array_intersect(") == plans.count("== Physical Plan ==") > 0
+
+
+def test_what_is_kept_of_long_baskets_grows_with_their_length(spark, monkeypatch):
+    # Every item lies in two baskets, and no two items lie together in more than one.
+    baskets = [[f"{min(i, j)}-{max(i, j)}" for j in range(40) if j != i] for i in range(40)]
+    cut_lineage, kept = B.cut_lineage, []
+
+    def measured(df, name):
+        table = cut_lineage(df, name)
+        if name == "held_itemsets":
+            kept.append(sum(len(repr(tuple(row))) for row in table.collect()))
+        return table
+
+    monkeypatch.setattr(B, "cut_lineage", measured)
+    assert B.mine(_basket_df(spark, baskets), 0.05).itemsets.count() == 780
+    assert 0 < sum(kept) < 60 * 40 * 39
